@@ -87,7 +87,7 @@ def partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = X.partition_by_day(P.fact_columns(X.transform_alerts(read_table(spark, data_dir, "alert_features"))))
     out = run_folder(spark, "partitioned")
     TB.cluster_by_zone(facts).write.partitionBy(PARTITION_COLUMN).parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(facts.schema).parquet(out)
 
 
 def cluster_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def cluster_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = P.production_rows(read_table(spark, data_dir, "alert_features"))
     out = run_folder(spark, "clustered")
     TB.cluster_by_zone(prod).write.partitionBy(PARTITION_COLUMN).parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(prod.schema).parquet(out)
 
 
 def production_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:

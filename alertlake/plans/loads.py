@@ -29,6 +29,7 @@ from alertlake.plans.tables import (
     append_load_log,
     ensure_tables,
     existing_ids,
+    read_load_log,
     read_staging,
     write_staging,
     write_zone_lookup,
@@ -111,7 +112,7 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
     fresh = partition_by_day(new_rows(first_delivery(facts), existing_ids(spark, tables)))
     scratch = run_folder(spark, "backfill")
     fresh.write.parquet(scratch)
-    fresh = spark.read.parquet(scratch)
+    fresh = spark.read.schema(fresh.schema).parquet(scratch)
     append_alerts(fresh.drop("batch_date"), tables, cluster=cluster)
 
     features = in_range.groupBy("batch_date").agg(F.count(F.lit(1)).alias("features"))
@@ -129,7 +130,7 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
         )
     )
     log.write.mode("append").parquet(tables.load_log)
-    return spark.read.parquet(tables.load_log).where(
+    return read_load_log(spark, tables).where(
         (F.col("batch_date") >= F.lit(first)) & (F.col("batch_date") <= F.lit(last))
     )
 

@@ -84,22 +84,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _create_empty(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
-    writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _create_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
 
 
 def ensure_tables(spark: SparkSession, tables: TableLocations) -> None:
-    """Create the staging and production tables when absent, so a first run
-    can read them; existing tables are left as they are."""
-    if not path_exists(spark, tables.production):
-        _create_empty(spark, tables.production, PRODUCTION_SCHEMA, [PARTITION_COLUMN])
-    if not path_exists(spark, tables.staging):
-        _create_empty(spark, tables.staging, FACT_SCHEMA)
-    if not path_exists(spark, tables.load_log):
-        _create_empty(spark, tables.load_log, LOAD_LOG_SCHEMA)
+    """Create the staging and production namespaces and tables when absent,
+    so a first run can read them; existing tables are left as they are.
+
+    A table is its folder; every reader passes the table's fixed schema, so
+    an empty folder reads as an empty table with the right columns.
+    """
+    for path in (tables.production, tables.staging, tables.staged_new, tables.load_log):
+        if not path_exists(spark, path):
+            _create_folder(spark, path)
 
 
 def read_production(spark: SparkSession, tables: TableLocations) -> DataFrame:
@@ -116,6 +115,7 @@ def read_zone_lookup(spark: SparkSession, tables: TableLocations) -> DataFrame:
 
 
 def read_load_log(spark: SparkSession, tables: TableLocations) -> DataFrame:
+    """The load log: one row per loaded landing day and run."""
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(tables.load_log)
 
 

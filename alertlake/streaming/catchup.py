@@ -31,11 +31,12 @@ def load_micro_batch(batch: DataFrame, batch_id: int, tables: TableLocations) ->
     spark = batch.sparkSession
     order = [c for c in ARRIVAL_ORDER if c in batch.columns]
     # Staging keeps the arrival columns after the 25 fact columns.
-    transform_alerts(batch, keep=order).write.mode("overwrite").parquet(tables.staging)
-    staged = spark.read.parquet(tables.staging)
+    facts = transform_alerts(batch, keep=order)
+    facts.write.mode("overwrite").parquet(tables.staging)
+    staged = spark.read.schema(facts.schema).parquet(tables.staging)
     fresh = partition_by_day(new_rows(first_delivery(staged, order), existing_ids(spark, tables)))
     fresh.write.mode("overwrite").parquet(tables.staged_new)
-    append_alerts(spark.read.parquet(tables.staged_new), tables)
+    append_alerts(spark.read.schema(fresh.schema).parquet(tables.staged_new), tables)
 
 
 def ingest_stream(
