@@ -25,10 +25,20 @@ BUCKET_MICROS = 86_400_000_000
 
 
 def net_events(intervals: DataFrame, key: str, start: str = "start", end: str = "end") -> DataFrame:
-    """(key, t, d): net change of the in-force count at each instant."""
-    starts = intervals.select(key, F.col(start).alias("t"), F.lit(1).alias("d"))
-    ends = intervals.select(key, F.col(end).alias("t"), F.lit(-1).alias("d"))
-    return starts.unionByName(ends).groupBy(key, "t").agg(F.sum("d").cast("bigint").alias("d"))
+    """(key, t, d): net change of the in-force count at each instant.
+
+    Both events of an interval come from one pass over it, and events of one
+    (key, instant) are combined map-side before the shuffle."""
+    events = F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col(end).alias("t"), F.lit(-1).alias("d")),
+    )
+    return (
+        intervals.select(key, F.explode(events).alias("_e"))
+        .select(key, "_e.t", "_e.d")
+        .groupBy(key, "t")
+        .agg(F.sum("d").cast("bigint").alias("d"))
+    )
 
 
 def _bucket(t: str = "t") -> "F.Column":

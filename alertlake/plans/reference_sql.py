@@ -285,6 +285,42 @@ SELECT origin AS alert_id,
   CASE WHEN bool_or(cyclic) THEN NULL ELSE CAST(max(hops) AS INTEGER) END AS hops
 FROM walk GROUP BY origin"""
 
+CURRENT_ALERTS_SQL = r"""
+WITH RECURSIVE links AS (
+  SELECT properties.id AS alert_id, min(properties.replacedBy) AS successor
+  FROM alert_features WHERE properties.id IS NOT NULL AND properties.replacedBy IS NOT NULL GROUP BY 1
+),
+walk(origin, node, hops, seen, cyclic) AS (
+  SELECT alert_id, successor, 1, [alert_id], false FROM links
+  UNION ALL
+  SELECT w.origin, l.successor, w.hops + 1, list_append(w.seen, w.node), list_contains(w.seen, w.node)
+  FROM walk w JOIN links l ON l.alert_id = w.node
+  WHERE NOT w.cyclic
+),
+chains AS (
+  SELECT origin AS alert_id, CASE WHEN bool_or(cyclic) THEN NULL ELSE arg_max(node, hops) END AS final_alert_id
+  FROM walk GROUP BY origin
+),
+alerts AS (
+  SELECT properties.id AS alert_id, id AS feature_id, batch_date,
+         timezone('UTC', TRY_CAST(properties.sent AS TIMESTAMPTZ)) AS sent,
+         properties.messageType AS message_type, properties.event AS event, properties.severity AS severity
+  FROM alert_features WHERE properties.id IS NOT NULL
+),
+membership AS (
+  SELECT i.alert_id, coalesce(c.final_alert_id, i.alert_id) AS thread
+  FROM (SELECT DISTINCT alert_id FROM alerts) i LEFT JOIN chains c USING (alert_id)
+  WHERE c.alert_id IS NULL OR c.final_alert_id IS NOT NULL
+),
+finals AS (
+  SELECT * FROM alerts WHERE alert_id NOT IN (SELECT alert_id FROM chains)
+  QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY batch_date DESC, sent DESC NULLS LAST, feature_id NULLS LAST) = 1
+),
+sizes AS (SELECT thread, count(DISTINCT alert_id) AS thread_size FROM membership GROUP BY 1),
+firsts AS (SELECT m.thread, min(a.sent) AS first_sent FROM membership m JOIN alerts a USING (alert_id) GROUP BY 1)
+SELECT f.alert_id AS final_alert_id, s.thread_size, fs.first_sent, f.message_type, f.event, f.severity
+FROM finals f JOIN sizes s ON s.thread = f.alert_id LEFT JOIN firsts fs ON fs.thread = f.alert_id"""
+
 STREAM_HOURLY_EVENT_COUNTS_SQL = r"""
 SELECT window_start, event, count(DISTINCT alert_id) AS alert_count FROM (
   SELECT date_trunc('hour', timezone('UTC', TRY_CAST(properties.sent AS TIMESTAMPTZ))) AS window_start,
@@ -396,6 +432,7 @@ REFERENCE_SQL = {
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "alert_version_history": ALERT_VERSION_HISTORY_SQL,
     "supersession_chains": SUPERSESSION_CHAINS_SQL,
+    "current_alerts": CURRENT_ALERTS_SQL,
     "stream_hourly_event_counts": STREAM_HOURLY_EVENT_COUNTS_SQL,
     "bad_payload_report": BAD_PAYLOAD_REPORT_SQL,
     "peak_concurrent_alerts": PEAK_CONCURRENT_ALERTS_SQL,

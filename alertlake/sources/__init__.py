@@ -3,6 +3,7 @@
 from alertlake.sources.features import (
     read_alert_features,
     read_alert_json,
+    read_batches,
     read_zone_features,
     read_zone_json,
     slice_days,
@@ -18,6 +19,7 @@ from alertlake.sources.payloads import (
 __all__ = [
     "read_alert_features",
     "read_alert_json",
+    "read_batches",
     "read_zone_features",
     "read_zone_json",
     "slice_days",

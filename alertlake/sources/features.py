@@ -65,6 +65,39 @@ def day_file_paths(root: str, start, end) -> list[str]:
     return [f"{root.rstrip('/')}/{(first + _dt.timedelta(d)).isoformat()}.json" for d in range(max(days, 0))]
 
 
+def read_batches(spark: SparkSession, root: str, start, end, layout: str = "day_files", mode: str = "FAILFAST") -> DataFrame:
+    """Raw alert features of the landing days ``[start, end]`` under ``root``,
+    tagged with ``batch_date``.
+
+    ``layout="day_files"`` reads ``<root>/<YYYY-MM-DD>.json`` (one JSON array
+    per day; absent days are skipped); ``layout="json_lines"`` reads landed
+    ``<root>/batch_date=<day>/`` JSON lines, where the day bound prunes
+    folders.
+    """
+    first, last = as_date(start), as_date(end)
+    if layout == "json_lines":
+        from pyspark.sql import types as T
+
+        schema = T.StructType(RAW_ALERT_FEATURE.fields + [T.StructField("batch_date", T.DateType())])
+        df = spark.read.schema(schema).option("multiLine", False).option("mode", mode).json(root)
+        return df.where((F.col("batch_date") >= F.lit(first)) & (F.col("batch_date") <= F.lit(last)))
+    if layout != "day_files":
+        raise ValueError(f"unknown layout {layout!r}")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = []
+    for path in day_file_paths(root, first, last):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            paths.append(path)
+    if not paths:
+        from pyspark.sql import types as T
+
+        schema = T.StructType(RAW_ALERT_FEATURE.fields + [T.StructField("batch_date", T.DateType())])
+        return spark.createDataFrame([], schema)
+    return read_alert_json(spark, paths, multi_line=True, mode=mode)
+
+
 def read_zone_features(spark: SparkSession, path: str) -> DataFrame:
     """A zone snapshot stored as Parquet."""
     return spark.read.parquet(path)

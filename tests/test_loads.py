@@ -155,3 +155,20 @@ def test_envelope_without_features(spark, workdir):
     ).withColumn("window_start", F.lit(None).cast("date")).withColumn("status_code", F.lit(200))
     got = sorted((r.fetch_id, r.position, r.feature) for r in unwrap_features(payloads).collect())
     assert got == [(2, 0, '{"id":"x"}'), (2, 1, '{"id":"y","extra":[1,2]}')]
+
+
+def test_read_batches_and_command_line(spark, workdir):
+    import os
+
+    from alertlake.__main__ import main
+    from alertlake.sources.features import read_batches
+
+    raw_dir = write_feeds(workdir)
+    raw = read_batches(spark, raw_dir, "2025-03-29", "2025-04-01")
+    assert raw.count() == 7
+    assert sorted(r[0].isoformat() for r in raw.select("batch_date").distinct().collect()) == ["2025-03-30", "2025-03-31"]
+    assert read_batches(spark, raw_dir, "2025-04-02", "2025-04-03").count() == 0
+    wh = os.path.join(workdir, "cli")
+    assert main(["load-day", "--run-date", "2025-03-30", "--raw-root", raw_dir, "--warehouse", wh]) == 0
+    assert main(["load-day", "--run-date", "2025-03-31", "--raw-root", raw_dir, "--warehouse", wh]) == 0
+    assert read_production(spark, TableLocations.under(wh)).count() == 8
