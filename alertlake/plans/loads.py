@@ -74,7 +74,7 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
     # Production is fed from the staged copy, so the transform runs once; the
     # rows production lacks are staged too, so the append reads a stable copy.
     batch = read_staging(spark, tables)
-    fresh = partition_by_day(new_rows(batch, existing_ids(spark, tables)))
+    fresh, appended_obs = _observed_count(partition_by_day(new_rows(batch, existing_ids(spark, tables))), "appended")
     fresh.write.mode("overwrite").parquet(tables.staged_new)
     fresh = spark.read.schema(fresh.schema).parquet(tables.staged_new)
     append_alerts(fresh, tables, cluster=cluster)
@@ -83,7 +83,7 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
         day,
         _observed(features_obs, lambda: day_raw.count()),
         _observed(staged_obs, lambda: batch.count()),
-        fresh.count(),
+        _observed(appended_obs, lambda: fresh.count()),
     )
     append_load_log(spark, [(result.batch_date, result.features, result.staged_rows, result.appended_rows)], tables)
     return result

@@ -163,8 +163,18 @@ def rewrite_production_partitions(rows: DataFrame, tables: TableLocations) -> No
 def append_load_log(spark: SparkSession, rows: list[tuple], tables: TableLocations) -> None:
     """Record (batch_date, features, staged_rows, appended_rows) run rows."""
     now = _dt.datetime.now(_dt.timezone.utc)
-    data = [(d, int(f), int(s), int(a), now) for d, f, s, a in rows]
-    spark.createDataFrame(data, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(tables.load_log)
+    log = None
+    for d, f, s, a in rows:
+        row = spark.range(1).select(
+            F.lit(d).cast("date").alias("batch_date"),
+            F.lit(int(f)).cast("bigint").alias("features"),
+            F.lit(int(s)).cast("bigint").alias("staged_rows"),
+            F.lit(int(a)).cast("bigint").alias("appended_rows"),
+            F.lit(now).alias("loaded_at"),
+        )
+        log = row if log is None else log.unionByName(row)
+    if log is not None:
+        log.coalesce(1).write.mode("append").parquet(tables.load_log)
 
 
 def write_zone_lookup(zones: DataFrame, path: str, allow_empty: bool = False) -> None:
