@@ -19,15 +19,29 @@ from alertlake.operators.transform import partition_by_day, transform_alerts
 from alertlake.schemas import FACT_COLUMNS, PRODUCTION_COLUMNS
 
 
-def new_rows(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
+# A batch with at most this many distinct ids has them broadcast to filter the
+# history scan (about 60 bytes per id).
+BATCH_ID_BROADCAST_MAX = 1_000_000
+
+
+def new_rows(batch: DataFrame, existing_ids: DataFrame, broadcast_max: int | None = BATCH_ID_BROADCAST_MAX) -> DataFrame:
     """Rows of ``batch`` whose ``id`` is not among ``existing_ids`` (left anti
     join on ``id``). Duplicates inside the batch are kept.
 
-    Only the ``id`` column of production is read. The join is not hinted: the
-    history side grows without bound, so Spark (and adaptive execution at run
-    time) chooses between broadcast and sort-merge from measured sizes.
+    Only the ``id`` column of production is read. A left anti join can only
+    broadcast its right side, the ever-growing history, so a plain join would
+    shuffle every production id on every load. When the batch's distinct ids
+    are few (checked with a bounded count), they are broadcast instead to keep
+    only the matching history ids map-side, and the batch is anti-joined with
+    that small set. Larger batches use the shuffle join.
     """
-    return batch.join(existing_ids.select("id"), on="id", how="left_anti")
+    history = existing_ids.select("id")
+    if broadcast_max:
+        batch_ids = batch.select("id").distinct()
+        if batch_ids.limit(broadcast_max + 1).count() <= broadcast_max:
+            hits = history.join(F.broadcast(batch_ids), on="id", how="left_semi")
+            return batch.join(hits, on="id", how="left_anti")
+    return batch.join(history, on="id", how="left_anti")
 
 
 def first_delivery(facts: DataFrame, order: Sequence[str] = ("batch_date",)) -> DataFrame:
