@@ -197,3 +197,28 @@ def active_alerts_at(fact: DataFrame, at) -> DataFrame:
     return active.join(zones, "alert_id", "left").select(
         "alert_id", "event", "severity", "effective", "until", F.coalesce("zones", F.lit(0)).alias("zones")
     )
+
+
+def sender_alert_counts(fact: DataFrame) -> DataFrame:
+    """Per sender: distinct alerts, production rows and distinct zones. Shows
+    how concentrated the feed is on its busiest senders (NULL sender is a
+    group)."""
+    return fact.groupBy("sender").agg(
+        F.count_distinct("alert_id").alias("alert_count"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("affectedZone").alias("zones"),
+    )
+
+
+def weekly_severity_trend(fact: DataFrame) -> DataFrame:
+    """Alerts per (UTC week of ``effective``, severity), one row per alert as in
+    the severity distribution, with each severity's share of its week. The
+    week starts on Monday; alerts without ``effective`` are left out."""
+    alerts = latest_per_alert(fact, ["alert_id", "severity", "sent", "id", "effective"])
+    weekly = (
+        alerts.where(F.col("effective").isNotNull())
+        .select(F.to_date(F.date_trunc("week", "effective")).alias("week_start"), "severity")
+        .groupBy("week_start", "severity")
+        .agg(F.count(F.lit(1)).alias("alert_count"))
+    )
+    return weekly.withColumn("share", F.col("alert_count") / F.sum("alert_count").over(Window.partitionBy("week_start")))

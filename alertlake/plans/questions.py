@@ -269,3 +269,16 @@ def approx_zone_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_zones(spark: SparkSession, data_dir: str, days: int = DAYS, k: int = TOP_K, as_of=AS_OF) -> DataFrame:
     """Most-alerted recent zones from per-zone sketches."""
     return AP.approx_top_zones(production(spark, data_dir), days, k, as_of)
+
+
+# --- feed monitoring -------------------------------------------------------
+
+
+def sender_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct alerts, rows and zones per sender."""
+    return A.sender_alert_counts(production(spark, data_dir))
+
+
+def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and share per severity for each UTC week of effective."""
+    return A.weekly_severity_trend(production(spark, data_dir))

@@ -390,6 +390,17 @@ ranked AS (
 SELECT """ + FACT_COLUMNS_SQL + r""", CAST(effective AS DATE) AS effective_date
 FROM ranked WHERE landed_at = first_landed AND batch_date = first_day"""
 
+SENDER_ALERT_COUNTS_SQL = _with(
+    "SELECT sender, count(DISTINCT alert_id) AS alert_count, count(*) AS rows, "
+    "count(DISTINCT affectedZone) AS zones FROM prod GROUP BY 1"
+)
+
+WEEKLY_SEVERITY_TREND_SQL = _with(
+    "SELECT CAST(date_trunc('week', effective) AS DATE) AS week_start, severity, count(*) AS alert_count, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('week', effective) AS DATE)) AS share "
+    "FROM alerts WHERE effective IS NOT NULL GROUP BY 1, 2"
+)
+
 # Queries whose result the SQL above states, by query name.
 REFERENCE_SQL = {
     "transform_alerts": TRANSFORM_ALERTS_SQL,
@@ -437,4 +448,6 @@ REFERENCE_SQL = {
     "bad_payload_report": BAD_PAYLOAD_REPORT_SQL,
     "peak_concurrent_alerts": PEAK_CONCURRENT_ALERTS_SQL,
     "zone_alert_hours": ZONE_ALERT_HOURS_SQL,
+    "sender_alert_counts": SENDER_ALERT_COUNTS_SQL,
+    "weekly_severity_trend": WEEKLY_SEVERITY_TREND_SQL,
 }

@@ -75,9 +75,11 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> TableLocations:
 
 def production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact table loaded from ``data_dir``."""
+    use_utc(spark)
     return read_production(spark, loaded_warehouse(spark, data_dir))
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup loaded from ``data_dir``."""
+    use_utc(spark)
     return read_zone_lookup(spark, loaded_warehouse(spark, data_dir))
