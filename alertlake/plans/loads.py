@@ -109,7 +109,9 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
     in_range = raw.where((F.col("batch_date") >= F.lit(first)) & (F.col("batch_date") <= F.lit(last)))
 
     facts = transform_alerts(in_range, keep=("batch_date",))
-    fresh = partition_by_day(new_rows(first_delivery(facts), existing_ids(spark, tables)))
+    # A range of days is large: both sides are shuffled on id, and the
+    # earliest-delivery window's partitioning on id is reused by the join.
+    fresh = partition_by_day(new_rows(first_delivery(facts), existing_ids(spark, tables), broadcast_max=None))
     scratch = run_folder(spark, "backfill")
     fresh.write.parquet(scratch)
     fresh = spark.read.schema(fresh.schema).parquet(scratch)
