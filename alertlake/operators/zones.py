@@ -25,7 +25,8 @@ def zone_snapshot_check(raw_zones: DataFrame) -> DataFrame:
     too), ``no_name`` (NULL or blank name), ``untidy_name`` (surrounding white
     space), ``no_state``. Rows with no flag are not reported."""
     name = F.col("properties.name")
-    trimmed = F.trim(name)
+    # Leading and trailing white space of any kind (tabs and line breaks too).
+    trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
     flagged = raw_zones.select(
         "id",
         (F.count(F.lit(1)).over(Window.partitionBy("id")) > 1).alias("dup_id"),

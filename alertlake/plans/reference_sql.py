@@ -146,8 +146,9 @@ ZONE_LOOKUP_LOAD_SQL = "SELECT id, properties.name AS name, properties.state AS
 ZONE_SNAPSHOT_CHECK_SQL = r"""
 SELECT * FROM (
   SELECT id, count(*) OVER (PARTITION BY id) > 1 AS dup_id,
-         properties.name IS NULL OR trim(properties.name) = '' AS no_name,
-         properties.name IS NOT NULL AND properties.name <> trim(properties.name) AS untidy_name,
+         properties.name IS NULL OR regexp_replace(properties.name, '^\s+|\s+$', '', 'g') = '' AS no_name,
+         properties.name IS NOT NULL
+           AND properties.name <> regexp_replace(properties.name, '^\s+|\s+$', '', 'g') AS untidy_name,
          properties.state IS NULL AS no_state
   FROM zone_features)
 WHERE dup_id OR no_name OR untidy_name OR no_state"""
