@@ -24,6 +24,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rewriting one day of production replaces only that day's partitions.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions are coalesced or split toward this size at run time,
+    # so one setting serves a one-day load and a multi-year backfill; set
+    # spark.sql.shuffle.partitions high (e.g. 4 x total cores) and let
+    # adaptive execution merge.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits: wide raw features with long descriptions.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Stream dedup state covers the whole history (no watermark drops late
+    # files), so it lives in RocksDB rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
