@@ -181,7 +181,12 @@ def unknown_zone_report(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def active_alerts_at(fact: DataFrame, at) -> DataFrame:
     """Alerts in force at instant ``at`` (effective <= at < coalesce(ends,
     expires)), with their end and the number of distinct zones over all of
-    the alert's rows."""
+    the alert's rows.
+
+    Zones are counted only for the active alerts: production is first
+    semi-joined with their ids (a small set that adaptive execution
+    broadcasts when it proves small).
+    """
     from alertlake.functions.times import as_instant
 
     instant = F.lit(as_instant(at))
@@ -190,7 +195,7 @@ def active_alerts_at(fact: DataFrame, at) -> DataFrame:
         "alert_id", "event", "severity", "effective", F.coalesce("ends", "expires").alias("until")
     ).where((F.col("effective") <= instant) & (instant < F.col("until")))
     zones = (
-        fact.where(F.col("alert_id").isNotNull())
+        fact.join(active.select("alert_id"), "alert_id", "left_semi")
         .groupBy("alert_id")
         .agg(F.count_distinct("affectedZone").alias("zones"))
     )

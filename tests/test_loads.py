@@ -64,6 +64,10 @@ def test_golden_daily_loads(spark, feeds):
     assert recent == {"z1": 2, "z3": 1}
     sev = {r.severity: (r.alert_count, r.share) for r in A.severity_distribution(prod).collect()}
     assert sev == {"Extreme": (2, 0.5), "Moderate": (1, 0.25), "Minor": (1, 0.25)}
+    active = [(r.alert_id, r.zones, r.until.isoformat()) for r in A.active_alerts_at(prod, "2025-03-30T15:15:00Z").collect()]
+    assert active == [("A", 2, "2025-03-30T16:00:00")]
+    active = [(r.alert_id, r.zones) for r in A.active_alerts_at(prod, "2025-03-31T04:00:00Z").collect()]
+    assert active == [("B", 1)]
     d = A.alert_durations(prod).first()
     assert (d.n, d.min_s, d.mean_s, d.median_s, d.p90_s, d.max_s) == (3, 1800.0, 4200.0, 3600.0, 6480.0, 7200.0)
 
