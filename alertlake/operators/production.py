@@ -24,7 +24,12 @@ from alertlake.schemas import FACT_COLUMNS, PRODUCTION_COLUMNS
 BATCH_ID_BROADCAST_MAX = 1_000_000
 
 
-def new_rows(batch: DataFrame, existing_ids: DataFrame, broadcast_max: int | None = BATCH_ID_BROADCAST_MAX) -> DataFrame:
+def new_rows(
+    batch: DataFrame,
+    existing_ids: DataFrame,
+    broadcast_max: int | None = BATCH_ID_BROADCAST_MAX,
+    batch_rows: int | None = None,
+) -> DataFrame:
     """Rows of ``batch`` whose ``id`` is not among ``existing_ids`` (left anti
     join on ``id``). Duplicates inside the batch are kept.
 
@@ -33,12 +38,16 @@ def new_rows(batch: DataFrame, existing_ids: DataFrame, broadcast_max: int | Non
     shuffle every production id on every load. When the batch's distinct ids
     are few (checked with a bounded count), they are broadcast instead to keep
     only the matching history ids map-side, and the batch is anti-joined with
-    that small set. Larger batches use the shuffle join.
+    that small set. Larger batches use the shuffle join. ``batch_rows``, a
+    known row count of the batch, bounds its distinct ids and saves the count.
     """
     history = existing_ids.select("id")
     if broadcast_max:
         batch_ids = batch.select("id").distinct()
-        if batch_ids.limit(broadcast_max + 1).count() <= broadcast_max:
+        small = batch_rows <= broadcast_max if batch_rows is not None else None
+        if small is None:
+            small = batch_ids.limit(broadcast_max + 1).count() <= broadcast_max
+        if small:
             hits = history.join(F.broadcast(batch_ids), on="id", how="left_semi")
             return batch.join(hits, on="id", how="left_anti")
     return batch.join(history, on="id", how="left_anti")

@@ -74,17 +74,19 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
     # Production is fed from the staged copy, so the transform runs once; the
     # rows production lacks are staged too, so the append reads a stable copy.
     batch = read_staging(spark, tables)
-    fresh, appended_obs = _observed_count(partition_by_day(new_rows(batch, existing_ids(spark, tables))), "appended")
+    staged_rows = _observed(staged_obs, lambda: batch.count())
+    fresh = new_rows(batch, existing_ids(spark, tables), batch_rows=staged_rows)
+    fresh, appended_obs = _observed_count(partition_by_day(fresh), "appended")
     fresh.write.mode("overwrite").parquet(tables.staged_new)
     fresh = spark.read.schema(fresh.schema).parquet(tables.staged_new)
-    append_alerts(fresh, tables, cluster=cluster)
-
     result = LoadResult(
         day,
         _observed(features_obs, lambda: day_raw.count()),
-        _observed(staged_obs, lambda: batch.count()),
+        staged_rows,
         _observed(appended_obs, lambda: fresh.count()),
     )
+    if result.appended_rows:
+        append_alerts(fresh, tables, cluster=cluster, known_rows=result.appended_rows)
     append_load_log(spark, [(result.batch_date, result.features, result.staged_rows, result.appended_rows)], tables)
     return result
 

@@ -139,10 +139,21 @@ def cluster_by_zone(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
 
 
-def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True) -> None:
-    """Append fact rows to production, partitioned by ``effective_date``."""
+# Appends of at most this many rows are written by one sorted task, without
+# the rebalancing shuffle.
+SMALL_APPEND_ROWS = 200_000
+
+
+def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True, known_rows: int | None = None) -> None:
+    """Append fact rows to production, partitioned by ``effective_date``.
+
+    ``known_rows`` (the row count, when the caller has it) lets a small append
+    skip the rebalancing shuffle.
+    """
     out = rows.select(*PRODUCTION_COLUMNS)
-    if cluster:
+    if cluster and known_rows is not None and known_rows <= SMALL_APPEND_ROWS:
+        out = out.coalesce(1).sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
+    elif cluster:
         out = cluster_by_zone(out)
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
 

@@ -38,3 +38,20 @@ def test_zone_filter_reaches_the_scan(spark):
 def test_top_zones_is_a_bounded_selection(spark):
     p = plan(questions.top_zones(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in p
+
+
+def test_daily_anti_join_filters_history_map_side(spark):
+    from pyspark.sql import functions as F
+
+    from alertlake.operators.production import new_rows
+    from alertlake.operators.transform import transform_alerts
+
+    folder = data_dir("sf0.001")
+    tables = loaded_warehouse(spark, folder)
+    raw = spark.read.parquet(f"{folder}/alert_features.parquet")
+    batch = transform_alerts(raw.where(F.col("batch_date") == F.lit("2026-04-01").cast("date")), keep=())
+    p = new_rows(batch, existing_ids(spark, tables), batch_rows=100)._jdf.queryExecution().executedPlan().toString()
+    # The history is only scanned and semi-joined against the broadcast day ids.
+    assert "LeftSemi" in p and "LeftAnti" in p
+    history_scan = [line for line in p.splitlines() if "production/weather_alerts" in line]
+    assert history_scan and all("ReadSchema: struct<id:string>" in line for line in history_scan)
