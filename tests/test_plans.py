@@ -53,5 +53,7 @@ def test_daily_anti_join_filters_history_map_side(spark):
     p = new_rows(batch, existing_ids(spark, tables), batch_rows=100)._jdf.queryExecution().executedPlan().toString()
     # The history is only scanned and semi-joined against the broadcast day ids.
     assert "LeftSemi" in p and "LeftAnti" in p
-    history_scan = [line for line in p.splitlines() if "production/weather_alerts" in line]
-    assert history_scan and all("ReadSchema: struct<id:string>" in line for line in history_scan)
+    history_scan = [line for line in p.splitlines() if "FileScan" in line and "ReadSchema: struct<id:string>" in line]
+    assert len(history_scan) == 1
+    semi = p[p.index("LeftSemi"):]
+    assert "BroadcastExchange" in semi
