@@ -20,13 +20,6 @@ from alertlake.sources.payloads import bad_payload_report, choose_daily_response
 QUARANTINE_COLUMNS = ["fetch_id", "window_start", "fetched_at", "status_code", "reason"]
 
 
-def chosen_features(payloads: DataFrame) -> DataFrame:
-    """``batch_date`` and ``feature`` (single-line JSON) of every feature of
-    each day's chosen response; a missing ``features`` key gives none."""
-    chosen = choose_daily_responses(classify_payloads(payloads))
-    return chosen.select(F.col("window_start").alias("batch_date"), F.explode("features").alias("feature"))
-
-
 def quarantine(payloads: DataFrame, tables: TableLocations) -> None:
     """Append responses that cannot feed the load, with the reason."""
     bad = classify_payloads(payloads).where(~F.col("usable")).select(*QUARANTINE_COLUMNS)
@@ -50,4 +43,4 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, tables: TableLocat
     return read_production(spark, tables)
 
 
-__all__ = ["chosen_features", "quarantine", "land_payloads", "ingest_payloads", "bad_payload_report"]
+__all__ = ["quarantine", "land_payloads", "ingest_payloads", "bad_payload_report"]

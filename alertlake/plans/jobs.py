@@ -135,9 +135,13 @@ def raw_alert_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per feature of every response that parses as a JSON object."""
+    """One record per feature of every response that parses as a JSON object;
+    bodies that do not parse are written to a rejected-responses report (with
+    fetch_id) in the run's folder."""
     use_utc(spark)
-    return PL.unwrap_features(read_table(spark, data_dir, "alert_payloads"))
+    payloads = PL.classify_payloads(read_table(spark, data_dir, "alert_payloads"))
+    PL.rejected_payloads(payloads).write.parquet(f"{run_folder(spark, 'unwrap')}/rejected")
+    return PL.unwrap_features(payloads)
 
 
 def bad_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from alertlake.sources.payloads import (
     classify_payloads,
     choose_daily_responses,
     unwrap_features,
+    rejected_payloads,
     bad_payload_report,
     features_from_json_text,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "classify_payloads",
     "choose_daily_responses",
     "unwrap_features",
+    "rejected_payloads",
     "bad_payload_report",
     "features_from_json_text",
 ]
