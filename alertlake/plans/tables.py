@@ -215,19 +215,17 @@ def land_raw(features: DataFrame, root: str) -> None:
 
 def land_chosen(chosen: DataFrame, root: str) -> None:
     """Land the features of one chosen response per day (columns
-    ``window_start`` and ``features``). A day whose response has no features
-    is replaced by an empty landing, so a refetch always replaces its day."""
-    feats = chosen.select(F.col("window_start").alias("batch_date"), F.explode("features").alias("feature"))
-    land_raw(feats, root)
-    spark = chosen.sparkSession
-    empty_days = chosen.where(F.coalesce(F.size("features"), F.lit(0)) <= 0).select("window_start")
-    # One row per day of this landing: a short list of dates.
-    for (day,) in empty_days.distinct().collect():
-        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{root}/batch_date={day.isoformat()}")
+    ``window_start`` and ``features``), replacing those days' landings in one
+    job. A day whose response has no features is landed as a single blank
+    line (a JSON-lines file with no records), so a refetch always replaces
+    its day."""
+    feats = chosen.select(F.col("window_start").alias("batch_date"), F.explode_outer("features").alias("feature"))
+    land_raw(feats.select("batch_date", F.coalesce("feature", F.lit("")).alias("feature")), root)
 
 
 def _landed_text(spark: SparkSession, root: str) -> DataFrame:
-    lines = spark.read.text(root)
+    # Blank lines mark landed days without features.
+    lines = spark.read.text(root).where(F.col("value") != F.lit(""))
     if "batch_date" not in lines.columns:  # nothing landed yet
         return lines.select(F.col("value").alias("feature"), F.lit(None).cast("date").alias("batch_date"))
     return lines.select(F.col("value").alias("feature"), F.to_date(F.col("batch_date").cast("string")).alias("batch_date"))

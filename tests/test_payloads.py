@@ -135,3 +135,24 @@ def test_bad_payload_reasons(spark):
             assert got[r.fetch_id] == "no_features"
         else:
             assert r.fetch_id not in got
+
+
+def test_refetch_without_features_replaces_the_day(spark, workdir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up responses: day 1 first has two features, a later refetch has none.
+    rows = [
+        (1, dt.date(2026, 3, 1), dt.datetime(2026, 3, 2, 0, 10), 200, '{"features": [{"id": "a"}, {"id": "b"}]}'),
+        (2, dt.date(2026, 3, 2), dt.datetime(2026, 3, 3, 0, 10), 200, '{"features": [{"id": "c"}]}'),
+    ]
+    schema = "fetch_id bigint, window_start date, fetched_at timestamp, status_code int, body string"
+    tables = TableLocations.under(f"{workdir}/wh")
+    ingest.land_payloads(spark.createDataFrame(rows, schema), tables)
+    assert read_landed_lines(spark, tables.raw_alerts).count() == 3
+    refetch = [(3, dt.date(2026, 3, 1), dt.datetime(2026, 3, 4, 0, 10), 200, '{"type": "FeatureCollection"}')]
+    ingest.land_payloads(spark.createDataFrame(refetch, schema), tables)
+    landed = read_landed_lines(spark, tables.raw_alerts)
+    assert [(r.batch_date.isoformat(), r.feature_id) for r in landed.collect()] == [("2026-03-02", "c")]
+    assert landed.where(F.col("feature") == "").count() == 0
