@@ -12,7 +12,8 @@ into micro-batches (as long as files land in arrival order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +33,16 @@ def load_micro_batch(batch: DataFrame, batch_id: int, tables: TableLocations) ->
     order = [c for c in ARRIVAL_ORDER if c in batch.columns]
     # Staging keeps the arrival columns after the 25 fact columns.
     facts = transform_alerts(batch, keep=order)
-    facts.write.mode("overwrite").parquet(tables.staging)
+    observed = Observation(f"staged-{batch_id}")
+    facts.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(tables.staging)
     staged = spark.read.schema(facts.schema).parquet(tables.staging)
-    fresh = partition_by_day(new_rows(first_delivery(staged, order), existing_ids(spark, tables)))
+    try:
+        staged_rows = int(observed.get.get("rows", 0))
+    except Exception:  # metrics dropped by adaptive execution: count the copy
+        staged_rows = staged.count()
+    fresh = partition_by_day(
+        new_rows(first_delivery(staged, order), existing_ids(spark, tables), batch_rows=staged_rows)
+    )
     fresh.write.mode("overwrite").parquet(tables.staged_new)
     append_alerts(spark.read.schema(fresh.schema).parquet(tables.staged_new), tables)
 
