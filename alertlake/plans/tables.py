@@ -249,7 +249,21 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def register_views(spark: SparkSession, tables: TableLocations) -> None:
+    """Expose the tables to SQL as session views (``weather_alerts``,
+    ``weather_alerts_staging``, ``zone_lookup``, ``load_log``). Views read the
+    folders at query time, so they always see the latest appends, and filters
+    on ``effective_date`` still prune partitions."""
+    ensure_tables(spark, tables)
+    read_production(spark, tables).createOrReplaceTempView("weather_alerts")
+    read_staging(spark, tables).createOrReplaceTempView("weather_alerts_staging")
+    read_load_log(spark, tables).createOrReplaceTempView("load_log")
+    if path_exists(spark, tables.zone_lookup):
+        read_zone_lookup(spark, tables).createOrReplaceTempView("zone_lookup")
+
+
 __all__ = [
+    "register_views",
     "TableLocations",
     "ensure_tables",
     "read_production",

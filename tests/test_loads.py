@@ -176,3 +176,7 @@ def test_read_batches_and_command_line(spark, workdir):
     assert main(["load-day", "--run-date", "2025-03-30", "--raw-root", raw_dir, "--warehouse", wh]) == 0
     assert main(["load-day", "--run-date", "2025-03-31", "--raw-root", raw_dir, "--warehouse", wh]) == 0
     assert read_production(spark, TableLocations.under(wh)).count() == 8
+    from alertlake.plans.tables import register_views
+
+    register_views(spark, TableLocations.under(wh))
+    assert spark.sql("SELECT count(DISTINCT id) FROM weather_alerts WHERE effective_date >= DATE'2025-03-31'").first()[0] == 3
