@@ -36,14 +36,16 @@ def new_rows(
     Only the ``id`` column of production is read. A left anti join can only
     broadcast its right side, the ever-growing history, so a plain join would
     shuffle every production id on every load. When the batch's distinct ids
-    are few (checked with a bounded count), they are broadcast instead to keep
-    only the matching history ids map-side, and the batch is anti-joined with
-    that small set. Larger batches use the shuffle join. ``batch_rows``, a
-    known row count of the batch, bounds its distinct ids and saves the count.
+    are few (checked with a bounded count of its rows), they are broadcast
+    instead to keep only the matching history ids map-side, and the batch is
+    anti-joined with that small set. Larger batches use the shuffle join.
+    ``batch_rows``, a known row count of the batch, saves the count.
     """
     history = existing_ids.select("id")
     if broadcast_max:
-        batch_ids = batch.select("id").distinct()
+        # Repeated ids are harmless in the broadcast hash relation of a semi
+        # join, so the batch's id column is broadcast as is, without a shuffle.
+        batch_ids = batch.select("id")
         small = batch_rows <= broadcast_max if batch_rows is not None else None
         if small is None:
             small = batch_ids.limit(broadcast_max + 1).count() <= broadcast_max
