@@ -5,14 +5,17 @@ pointer with its pointer's pointer and adds the hop counts, so a chain of
 length L resolves in about log2(L) distributed join rounds. An alert that has
 made more hops than there are linked alerts without reaching an alert
 without successor has revisited an alert: it is in, or leads into, a cycle.
-Each round's result is checkpointed to cut the lineage.
+Each round's result is checkpointed to cut the lineage. Many alerts can point
+at one popular successor; that hot join key is split by adaptive execution's
+skew-join handling.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlake.functions.times import parse_instant
 from alertlake.session import cut_lineage
 
 
@@ -30,8 +33,8 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     NULL final and hops for alerts whose path revisits an alert."""
     links = cut_lineage(links.select("alert_id", "successor"))
     n_linked = links.count()
-    # State: the node reached (ptr) after ``hops`` links, and whether ptr has
-    # a successor of its own (an unresolved pointer).
+    # State per linked alert: the alert reached (ptr) after ``hops`` links.
+    # A pointer is unresolved while ptr itself has a successor.
     state = links.select("alert_id", F.col("successor").alias("ptr"), F.lit(1).cast("long").alias("hops"))
     step = links.select(F.col("alert_id").alias("_node"), F.col("successor").alias("_next"))
 
@@ -68,10 +71,6 @@ def current_alerts(raw: DataFrame, chains: DataFrame) -> DataFrame:
     valid ``sent`` in the thread, and message type, event and severity of its
     latest delivery (latest landing day, then latest sent, then least feature
     id). Alerts in cycles are left out."""
-    from pyspark.sql import Window
-
-    from alertlake.functions.times import parse_instant
-
     alerts = raw.where(F.col("properties.id").isNotNull()).select(
         F.col("properties.id").alias("alert_id"),
         F.col("id").alias("feature_id"),
