@@ -30,7 +30,6 @@ from alertlake.schemas import (
     PARTITION_COLUMN,
     PRODUCTION_COLUMNS,
     PRODUCTION_SCHEMA,
-    RAW_ALERT_FEATURE,
     ZONE_LOOKUP_SCHEMA,
 )
 
@@ -281,5 +280,4 @@ __all__ = [
     "land_chosen",
     "read_landed_features",
     "read_landed_lines",
-    "RAW_ALERT_FEATURE",
 ]

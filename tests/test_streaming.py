@@ -5,10 +5,8 @@ import os
 import time
 from collections import Counter
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alertlake.operators import analytics as A
 from alertlake.plans import loads
 from alertlake.plans.tables import TableLocations, read_production
 from alertlake.schemas import RAW_ALERT_FEATURE
