@@ -5,13 +5,15 @@ Compaction keeps, per id, the row with the latest ``sent`` (NULL last), then
 the least remaining columns. Only the ``effective_date`` partitions that hold
 a repeated id are rewritten: their compacted rows are written to the run's
 folder first and then replace exactly those partitions, so the job never
-reads and overwrites the same files.
+reads and overwrites the same files. A partition left without rows (all its
+rows were dropped copies of ids kept elsewhere) is replaced by an empty file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alertlake.operators.transform import dedup_by_id
 from alertlake.plans.tables import TableLocations, read_production, rewrite_production_partitions
@@ -32,7 +34,18 @@ def compact_production(spark: SparkSession, tables: TableLocations) -> int:
     scratch = run_folder(spark, "compact")
     compacted.write.partitionBy(PARTITION_COLUMN).parquet(scratch)
     staged = spark.read.schema(prod.schema).parquet(scratch)
-    n_days = staged.select(PARTITION_COLUMN).distinct().count()
+    kept_days = staged.select(PARTITION_COLUMN).distinct()
+    n_days = kept_days.count()
+    # A partition whose only rows were dropped copies has nothing to rewrite
+    # it with; it is replaced by an empty file. One row per such day, found
+    # before production changes.
+    emptied = days.join(kept_days, days[PARTITION_COLUMN].eqNullSafe(kept_days[PARTITION_COLUMN]), "left_anti").collect()
     if n_days:
         rewrite_production_partitions(staged, tables)
-    return n_days
+    data_schema = T.StructType([f for f in prod.schema.fields if f.name != PARTITION_COLUMN])
+    for (day,) in emptied:
+        folder = day.isoformat() if day is not None else "__HIVE_DEFAULT_PARTITION__"
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
+            f"{tables.production}/{PARTITION_COLUMN}={folder}"
+        )
+    return n_days + len(emptied)

@@ -180,3 +180,48 @@ def test_read_batches_and_command_line(spark, workdir):
 
     register_views(spark, TableLocations.under(wh))
     assert spark.sql("SELECT count(DISTINCT id) FROM weather_alerts WHERE effective_date >= DATE'2025-03-31'").first()[0] == 3
+
+
+def test_compaction_empties_partitions_left_without_rows(spark, workdir):
+    import datetime as dt
+
+    from alertlake.operators.transform import partition_by_day, transform_alerts
+    from alertlake.plans.tables import append_alerts, ensure_tables
+    from alertlake.schemas import PRODUCTION_SCHEMA
+
+    # Made-up same-day copies of one alert-zone pair with different effective
+    # days; the older copy is the only row of its day.
+    from pyspark.sql import types as T
+
+    from alertlake.schemas import ALERT_PROPERTIES
+
+    rows = [
+        ("A", ["z1"], "2025-03-01T10:00:00Z", "2025-03-01T09:00:00Z", "old"),
+        ("A", ["z1"], "2025-03-02T10:00:00Z", "2025-03-01T12:00:00Z", "new"),
+        ("B", ["z1"], "2025-03-02T11:00:00Z", "2025-03-01T12:00:00Z", "other"),
+    ]
+    data = []
+    for a, z, e, s, h in rows:
+        props = dict.fromkeys(ALERT_PROPERTIES.names)
+        props.update(id=a, affectedZones=z, effective=e, sent=s, headline=h)
+        data.append((None, tuple(props[n] for n in ALERT_PROPERTIES.names)))
+    schema = T.StructType([
+        T.StructField("geometry", T.StructType([T.StructField("coordinates", T.StringType()),
+                                                T.StructField("type", T.StringType())])),
+        T.StructField("properties", ALERT_PROPERTIES),
+    ])
+    raw = spark.createDataFrame(data, schema)
+    facts = partition_by_day(transform_alerts(raw))
+    full = facts.select(*[
+        (F.col(f.name) if f.name in facts.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in PRODUCTION_SCHEMA.fields
+    ])
+    tables = TableLocations.under(f"{workdir}/wh")
+    ensure_tables(spark, tables)
+    append_alerts(full, tables)
+    assert read_production(spark, tables).count() == 3
+    compaction.compact_production(spark, tables)
+    after = sorted((r.alert_id, r.headline, r.effective_date) for r in read_production(spark, tables).collect())
+    assert after == [("A", "new", dt.date(2025, 3, 2)), ("B", "other", dt.date(2025, 3, 2))]
+    compaction.compact_production(spark, tables)
+    assert read_production(spark, tables).count() == 2
