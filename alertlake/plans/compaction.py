@@ -28,24 +28,29 @@ def compact_production(spark: SparkSession, tables: TableLocations) -> int:
     use_utc(spark)
     prod = read_production(spark, tables)
     repeated = prod.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    days = prod.join(repeated, "id", "left_semi").select(PARTITION_COLUMN).distinct()
-    affected = prod.join(days, prod[PARTITION_COLUMN].eqNullSafe(days[PARTITION_COLUMN]), "left_semi")
-    compacted = dedup_by_id(affected.select(*PRODUCTION_COLUMNS))
+    # The partitions holding a repeated id: at most one row per day.
+    days = [r[0] for r in prod.join(repeated, "id", "left_semi").select(PARTITION_COLUMN).distinct().collect()]
+    if not days:
+        return 0
+    dated = [d for d in days if d is not None]
+    in_days = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
+    if None in days:
+        in_days = in_days | F.col(PARTITION_COLUMN).isNull()
+    # Partition pruning: only the affected days are read and rewritten.
+    compacted = dedup_by_id(prod.where(in_days).select(*PRODUCTION_COLUMNS))
     scratch = run_folder(spark, "compact")
     compacted.write.partitionBy(PARTITION_COLUMN).parquet(scratch)
     staged = spark.read.schema(prod.schema).parquet(scratch)
-    kept_days = staged.select(PARTITION_COLUMN).distinct()
-    n_days = kept_days.count()
-    # A partition whose only rows were dropped copies has nothing to rewrite
-    # it with; it is replaced by an empty file. One row per such day, found
-    # before production changes.
-    emptied = days.join(kept_days, days[PARTITION_COLUMN].eqNullSafe(kept_days[PARTITION_COLUMN]), "left_anti").collect()
-    if n_days:
+    kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    if kept:
         rewrite_production_partitions(staged, tables)
+    # A partition whose only rows were dropped copies has nothing to rewrite
+    # it with; it is replaced by an empty file.
     data_schema = T.StructType([f for f in prod.schema.fields if f.name != PARTITION_COLUMN])
-    for (day,) in emptied:
+    emptied = [d for d in days if d not in kept]
+    for day in emptied:
         folder = day.isoformat() if day is not None else "__HIVE_DEFAULT_PARTITION__"
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
             f"{tables.production}/{PARTITION_COLUMN}={folder}"
         )
-    return n_days + len(emptied)
+    return len(kept) + len(emptied)
