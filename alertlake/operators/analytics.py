@@ -227,3 +227,18 @@ def weekly_severity_trend(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("alert_count"))
     )
     return weekly.withColumn("share", F.col("alert_count") / F.sum("alert_count").over(Window.partitionBy("week_start")))
+
+
+def zone_type_alert_counts(fact: DataFrame, raw_zones: DataFrame) -> DataFrame:
+    """Distinct alerts and zones per zone type (public, offshore, fire) of the
+    zone snapshot; zones missing from the snapshot form the NULL group. An
+    alert touching two zones of one type counts once."""
+    from alertlake.operators.zones import sized_broadcast
+
+    types = raw_zones.select(F.col("id").alias("affectedZone"), F.col("properties.type").alias("zone_type"))
+    named = fact.where(F.col("affectedZone").isNotNull()).select("affectedZone", "alert_id")
+    typed = named.join(sized_broadcast(types), "affectedZone", "left")
+    return typed.groupBy("zone_type").agg(
+        F.count_distinct("alert_id").alias("alert_count"),
+        F.count_distinct("affectedZone").alias("zones"),
+    )

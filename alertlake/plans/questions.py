@@ -282,3 +282,8 @@ def sender_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and share per severity for each UTC week of effective."""
     return A.weekly_severity_trend(production(spark, data_dir))
+
+
+def zone_type_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct alerts and zones per zone type of the zone snapshot."""
+    return A.zone_type_alert_counts(production(spark, data_dir), read_table(spark, data_dir, "zone_features"))

@@ -402,6 +402,12 @@ WEEKLY_SEVERITY_TREND_SQL = _with(
     "FROM alerts WHERE effective IS NOT NULL GROUP BY 1, 2"
 )
 
+ZONE_TYPE_ALERT_COUNTS_SQL = _with(
+    "SELECT z.properties.type AS zone_type, count(DISTINCT p.alert_id) AS alert_count, "
+    "count(DISTINCT p.affectedZone) AS zones FROM prod p LEFT JOIN zone_features z ON p.affectedZone = z.id "
+    "WHERE p.affectedZone IS NOT NULL GROUP BY 1"
+)
+
 # Queries whose result the SQL above states, by query name.
 REFERENCE_SQL = {
     "transform_alerts": TRANSFORM_ALERTS_SQL,
@@ -451,4 +457,5 @@ REFERENCE_SQL = {
     "zone_alert_hours": ZONE_ALERT_HOURS_SQL,
     "sender_alert_counts": SENDER_ALERT_COUNTS_SQL,
     "weekly_severity_trend": WEEKLY_SEVERITY_TREND_SQL,
+    "zone_type_alert_counts": ZONE_TYPE_ALERT_COUNTS_SQL,
 }
