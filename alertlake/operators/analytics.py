@@ -242,3 +242,13 @@ def zone_type_alert_counts(fact: DataFrame, raw_zones: DataFrame) -> DataFrame:
         F.count_distinct("alert_id").alias("alert_count"),
         F.count_distinct("affectedZone").alias("zones"),
     )
+
+
+def certainty_urgency_matrix(fact: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """Alerts per (certainty, urgency) pair among alerts effective in the past
+    ``days``, one row per alert as in the severity distribution, with each
+    pair's share of those alerts."""
+    recent = recent_alerts(fact, days, as_of)
+    alerts = latest_per_alert(recent, ["alert_id", "certainty", "urgency", "sent", "id"])
+    counts = alerts.groupBy("certainty", "urgency").agg(F.count(F.lit(1)).alias("alert_count"))
+    return counts.withColumn("share", F.col("alert_count") / F.sum("alert_count").over(Window.partitionBy()))

@@ -287,3 +287,8 @@ def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_type_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts and zones per zone type of the zone snapshot."""
     return A.zone_type_alert_counts(production(spark, data_dir), read_table(spark, data_dir, "zone_features"))
+
+
+def certainty_urgency_matrix(spark: SparkSession, data_dir: str, days: int = DAYS, as_of=AS_OF) -> DataFrame:
+    """Recent alerts per (certainty, urgency) pair, with shares."""
+    return A.certainty_urgency_matrix(production(spark, data_dir), days, as_of)

@@ -408,6 +408,14 @@ ZONE_TYPE_ALERT_COUNTS_SQL = _with(
     "WHERE p.affectedZone IS NOT NULL GROUP BY 1"
 )
 
+CERTAINTY_URGENCY_MATRIX_SQL = _with(r"""
+SELECT certainty, urgency, count(*) AS alert_count, count(*) / sum(count(*)) OVER () AS share
+FROM (
+  SELECT * FROM prod WHERE alert_id IS NOT NULL AND effective > TIMESTAMP '2026-05-02 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY sent DESC NULLS LAST, id) = 1
+)
+GROUP BY 1, 2""")
+
 # Queries whose result the SQL above states, by query name.
 REFERENCE_SQL = {
     "transform_alerts": TRANSFORM_ALERTS_SQL,
@@ -458,4 +466,5 @@ REFERENCE_SQL = {
     "sender_alert_counts": SENDER_ALERT_COUNTS_SQL,
     "weekly_severity_trend": WEEKLY_SEVERITY_TREND_SQL,
     "zone_type_alert_counts": ZONE_TYPE_ALERT_COUNTS_SQL,
+    "certainty_urgency_matrix": CERTAINTY_URGENCY_MATRIX_SQL,
 }
