@@ -67,7 +67,14 @@ def hourly_event_counts_stream(raw_stream: DataFrame, out: str, checkpoint: str,
     return _distinct_count_query(keyed, ["window_start", "event"], out, checkpoint, available_now)
 
 
-def read_latest_counts(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """The current count per group: its entry from the latest batch."""
+def read_latest_counts(spark: SparkSession, out: str, keys: Sequence[str], key_types: Sequence[str] | None = None) -> DataFrame:
+    """The current count per group: its entry from the latest batch. Before
+    the first batch there is no log yet; ``key_types`` (Spark type names of
+    ``keys``) then give the empty result its schema."""
+    from alertlake.plans.tables import path_exists
+
+    if not path_exists(spark, out):
+        types = key_types or ["string"] * len(keys)
+        return spark.createDataFrame([], ", ".join([f"`{k}` {t}" for k, t in zip(keys, types)] + ["alert_count bigint"]))
     log = spark.read.parquet(out)
     return log.groupBy(*keys).agg(F.max_by("alert_count", "batch_id").cast("bigint").alias("alert_count"))

@@ -75,3 +75,30 @@ def test_zone_count_stream_equals_batch_counts(spark, workdir):
     run()
     got = {r.affectedZone: r.alert_count for r in read_latest_counts(spark, out, ["affectedZone"]).collect()}
     assert got == {"z1": 3, "z2": 1, "z3": 1, "z9": 1}
+
+
+def test_hourly_counts_accept_a_late_file(spark, workdir):
+    from alertlake.streaming import hourly_event_counts_stream
+
+    landing = os.path.join(workdir, "landing")
+    out, ckpt = os.path.join(workdir, "hourly"), os.path.join(workdir, "ckpt")
+    assert read_latest_counts(spark, out, ["window_start", "event"], ["timestamp", "string"]).count() == 0
+    now = time.time()
+    # Made-up alerts: the earlier day's file lands after the later day's.
+    later = [{"properties": {"id": "L", "event": "Flood Watch", "sent": "2025-03-31T10:20:00Z", "affectedZones": ["z1"]}}]
+    early = [{"properties": {"id": "E", "event": "Flood Watch", "sent": "2025-03-30T10:40:00+01:00", "affectedZones": ["z1"]}},
+             {"properties": {"id": "E2", "event": None, "sent": "2025-03-30T09:05:00Z", "affectedZones": ["z1"]}},
+             {"properties": {"id": None, "event": "Flood Watch", "sent": "2025-03-30T09:10:00Z"}}]
+    land(landing, "2025-03-31", later, now - 100)
+
+    def run():
+        hourly_event_counts_stream(file_stream(spark, landing, SCHEMA, "json", 1), out, ckpt).awaitTermination()
+
+    run()
+    land(landing, "2025-03-30", early, now)
+    run()
+    got = sorted(((r.window_start.isoformat(), r.event, r.alert_count)
+                  for r in read_latest_counts(spark, out, ["window_start", "event"]).collect()),
+                 key=lambda t: (t[0], t[1] or ""))
+    assert got == [("2025-03-30T09:00:00", None, 1), ("2025-03-30T09:00:00", "Flood Watch", 1),
+                   ("2025-03-31T10:00:00", "Flood Watch", 1)]
