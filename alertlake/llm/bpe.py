@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 
 from alertlake.llm.batches import map_batches, split_words, take_ragged
 
-#: Words and token pairs that a Python worker remembers; beyond it, it starts anew.
-CACHE_ENTRIES = 400_000
+#: Bound on the words and on the token pairs that a Python worker remembers.
+CACHE_ENTRIES = 600_000
 
 #: Below this character all letters and cases are the same in every Unicode version in use.
 LATIN_END = "\u0230"
@@ -83,8 +83,9 @@ class Bpe:
         self.decimals = np.frombuffer(b"".join(numbers), np.uint8)
         self.decimal_offsets = np.concatenate(([0], np.cumsum([len(n) for n in numbers])))
         self.beside: dict[tuple[int, int], bool] = {}
-        #: Tokens of the words and pre-tokens met so far.
+        #: Tokens of the words and pre-tokens met lately, and before.
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def can_stand_beside(self, left: int, right: int) -> bool:
         """Whether the merges of both texts joined end in just these two.
@@ -114,57 +115,74 @@ class Bpe:
             else:
                 return True
 
+    def remember(self, text: str, tokens: tuple[int, ...]) -> tuple[int, ...]:
+        """Keep the tokens of a word or pre-token. The cache has two halves;
+        once the newer is full, what the older alone holds is forgotten."""
+        if len(self.known) >= CACHE_ENTRIES:
+            self.older, self.known = self.known, {}
+        self.known[text] = tokens
+        return tokens
+
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Tokens of one pre-token."""
         known = self.known.get(piece)
         if known is None:
-            raw = piece.encode().decode("latin-1")
-            known = self.known[piece] = self._encode_spelled(raw[:-1] + chr(ord(raw[-1]) + 256))
+            known = self.older.get(piece)
+            if known is None:
+                raw = piece.encode().decode("latin-1")
+                known = self._encode_spelled(raw[:-1] + chr(ord(raw[-1]) + 256))
+            self.remember(piece, known)
         return known
 
     def _encode_spelled(self, spelled: str) -> tuple[int, ...]:
-        beside = self.beside
+        # As long as the longest tokens can stand side by side, they are it.
         tokens = [token for _, token in self.automaton.iter_long(spelled)]
-        for pair in zip(tokens, tokens[1:]):
+        beside = self.beside
+        for place, pair in enumerate(zip(tokens, tokens[1:]), 1):
             if not (beside[pair] if pair in beside else self.can_stand_beside(*pair)):
-                return self._backtrack(spelled)
+                return self._backtrack(spelled, tokens[:place], tokens[place])
         return tuple(tokens)
 
-    def _backtrack(self, spelled: str) -> tuple[int, ...]:
+    def _backtrack(self, spelled: str, tokens: list[int], token: int) -> tuple[int, ...]:
+        """Go on after ``tokens``, which ``token`` can't follow."""
         size, shorter, beside = self.size, self.shorter, self.beside
-        longest = [0] * (len(spelled) + 1)
-        for end, token in self.automaton.iter(spelled):
-            longest[end + 1 - size[token]] = token  # longer ones end later
-        tokens: list[int] = []
-        given_up = [False] * (len(spelled) + 1)
-        at, token = 0, longest[0]
-        while at < len(spelled):
+        length = len(spelled)
+        longest = [0] * (length + 1)
+        for end, found in self.automaton.iter(spelled):
+            longest[end + 1 - size[found]] = found  # longer ones end later
+        given_up = set()
+        at = sum([size[t] for t in tokens])
+        token = shorter[token]
+        while at < length:
+            if token < 0:
+                given_up.add(at)
+                token = tokens.pop()
+                at -= size[token]
+                token = shorter[token]
+                continue
             end = at + size[token]
-            if not given_up[end] and (
+            if end not in given_up and (
                 not tokens or (beside[pair] if (pair := (tokens[-1], token)) in beside else self.can_stand_beside(*pair))
             ):
                 tokens.append(token)
                 at, token = end, longest[end]
-            elif shorter[token] >= 0:
-                token = shorter[token]
             else:
-                given_up[at] = True
-                token = tokens.pop()
-                at -= size[token]
+                token = shorter[token]
         return tuple(tokens)
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Tokens of a run of text without ASCII white space."""
         known = self.known.get(word)
         if known is None:
-            if len(self.known) > CACHE_ENTRIES:
-                self.known.clear()
-            if word.isascii() and word[:-1].isalpha():
+            known = self.older.get(word)
+            if known is not None:
+                pass
+            elif word.isascii() and word[:-1].isalpha():
                 plain = word.lower()
                 known = self.encode_piece(plain) if word.isalpha() else self.encode_piece(plain[:-1]) + self.encode_piece(plain[-1])
             else:
                 known = self._encode_mixed(word)
-            self.known[word] = known
+            self.remember(word, known)
         return known
 
     def _encode_mixed(self, word: str) -> tuple[int, ...]:
