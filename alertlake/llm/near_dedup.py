@@ -6,11 +6,11 @@ each bin makes the signature. Empty bins borrow from full ones by a hash of
 their own, so that every document fills all bins. Bands of bins are hashed into
 buckets, where similar documents meet.
 
-A bucket doesn't compare all its members. It links each to one centre and leaves
-it at that while all of them turn out to belong together. Only where groups
-stay apart does it go on, with twice as many further centres a round, until
-every two members of different groups have been compared. Each comparison is of
-the full sets.
+A bucket doesn't compare all its members. It links each to one centre, and is
+done once all of them turn out to belong together. Where groups stay apart, it
+goes on with another centre a round, for as long as that joins groups anywhere.
+So the number of comparisons grows with the number of documents, not with the
+square of a bucket. Each comparison is of the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ BIN_EDGES = np.array([-(-i * 2**64 // BINS) for i in range(BINS)], np.uint64)
 #: Documents without an id come after all others.
 NO_ID = 2**63 - 1
 
+#: Rounds without a new link after which buckets that are still apart are left so.
+IDLE_ROUNDS = 2
+
 SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, set_high bigint, set_low bigint, bands array<bigint>"
 
 
@@ -134,32 +137,34 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked. ``members`` has
     the ``bucket`` and ``node`` of buckets with several nodes."""
-    components, links, centres = None, None, 0
-    while True:
+    components, links, idle, number = None, None, 0, 0
+    while idle < IDLE_ROUNDS:
         if components is None:
             labelled = members.withColumn("component", F.col("node"))
         else:
             labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         bucket = Window.partitionBy("bucket")
         apart = labelled.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low != high")
-        place = F.row_number().over(bucket.orderBy("node"))
-        now = max(1, centres)
-        ranked = apart.withColumn("place", place).withColumn("centres", F.collect_list(F.when(F.col("place") <= now, F.struct("node", "component"))).over(bucket))
-        ranked = saved(ranked.select("bucket", "node", "component", "place", F.explode("centres").alias("centre")).where("node > centre.node"), "pairs")
-        pairs = ranked.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
-        if not centres:
+        # All buckets prefer the same centres, so that the same few pairs come from many buckets.
+        order = F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "component")
+        apart = saved(apart.withColumn("centre", F.min(order).over(bucket)).select("bucket", "node", "component", "centre"), "pairs")
+        pairs = apart.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+        if not number:
             # At first each node meets only the centre it shares most buckets with.
             pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
-            # These centres have then met all others; the next round goes on without them.
-            members = ranked.where(F.col("place") > now).select("bucket", "node").distinct()
+            # The centre has then met all others; the next round goes on without it.
+            members = apart.where("node != centre.node").select("bucket", "node")
         pairs = saved(pairs.select("a", "b").distinct(), "pairs")
         if pairs.isEmpty():
-            return components
+            break
         found = saved(verify_pairs(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = saved(connect(links), "components")
-        centres = centres * 2 or 1
+        idle = idle + 1 if found.isEmpty() else 0
+        if not idle:
+            links = found if links is None else links.unionByName(found)
+            components = connect(links)
+        number += 1
+    return components
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
