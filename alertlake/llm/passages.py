@@ -100,7 +100,8 @@ def signed(values: np.ndarray) -> pa.Array:
 
 def find_repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``row_key`` and ``starts``, the first words of the windows of a text
-    that also stand elsewhere. ``docs`` has ``row_key`` and ``text``."""
+    that also stand elsewhere. ``docs`` has ``row_key`` and ``text``; whoever
+    joins the result to the same ``docs`` shares this function's shuffle."""
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = Windows(batch.column("text"), window)
@@ -140,7 +141,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     another row's ``doc_id`` and text are copies of it like any other.
     """
     rows = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    marked = rows.join(find_repeated_windows(rows.select(ROW_KEY, "text"), window), ROW_KEY, "left")
+    marked = rows.join(find_repeated_windows(rows, window), ROW_KEY, "left")
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, counts, removed = [], [], []
