@@ -17,7 +17,7 @@ from alertlake.session import run_folder
 #: Columns that identify a document: ``doc_id`` alone may be NULL or repeat.
 ROW_KEY = "row_key"
 
-PART_BYTES = 8 << 20
+PART_BYTES = 12 << 20
 
 
 @dataclass

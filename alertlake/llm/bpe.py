@@ -179,6 +179,8 @@ class Bpe:
                 pass
             elif word.isascii() and word[:-1].isalpha():
                 plain = word.lower()
+                if plain == word and word.isalpha():
+                    return self.encode_piece(word)
                 known = self.encode_piece(plain) if word.isalpha() else self.encode_piece(plain[:-1]) + self.encode_piece(plain[-1])
             else:
                 known = self._encode_mixed(word)
