@@ -111,13 +111,14 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     ``n_dropped``. Lines under ``least_chars`` code points stay. A NULL text
     stays NULL and counts as one empty line. Columns of these names are
     replaced."""
-    rows = docs.drop("n_lines", "n_dropped", ROW_KEY, "keep")
+    rows = docs.drop("n_lines", "n_dropped", ROW_KEY)
     carried = rows.columns
-    marked = with_row_key(rows).join(find_repeated_lines(docs, least_chars), ROW_KEY, "left").select(*carried, "keep")
+    bitmaps = find_repeated_lines(docs, least_chars).withColumnRenamed("keep", "line_bitmap")
+    marked = with_row_key(rows).join(bitmaps, ROW_KEY, "left").select(*carried, "line_bitmap")
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, n_lines, n_dropped = batch.column("text").to_pylist(), [], []
-        for i, keep_map in enumerate(batch.column("keep").to_pylist()):
+        for i, keep_map in enumerate(batch.column("line_bitmap").to_pylist()):
             lines = (texts[i] or "").split("\n")
             n_lines.append(len(lines))
             n_dropped.append(0)

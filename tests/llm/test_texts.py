@@ -53,9 +53,10 @@ def test_packing_loses_no_token_and_leaves_no_gap(docs, empty, rows, vocabulary,
     pieces = packing.pack_documents(docs, vocabulary, end_token=2, sequence_tokens=64, window_sequences=4, shares={"s1": 3, "s2": 1}).collect()
     assert len(by_id(pieces, "length")) == len({r[0] for r in rows})
     repeats = Counter(r[0] for r in rows)
+    tokens = {r[0]: library.encode(r[1] or "", add_special_tokens=False).ids + [2] for r in rows}
     own, places = defaultdict(int), []
     for p in pieces:
-        ids = library.encode(rows[p["doc_id"]][1] or "", add_special_tokens=False).ids + [2]
+        ids = tokens[p["doc_id"]]
         assert np.frombuffer(p["ids"], "<u4").tolist() == ids[p["start"] : p["start"] + p["length"]]
         assert p["doc_tokens"] == len(ids)
         own[p["doc_id"]] += p["length"]
@@ -138,12 +139,11 @@ def test_near_copies_share_a_component(docs, empty, rows):
     for doc_id, text, *_ in rows:
         words = words_of((text or "").translate(LOWER))
         sets[doc_id] = set(zip(words, words[1:])) or ({tuple(words)} if words else set())
+    links = [(a, b) for a, one in sets.items() for b, other in sets.items() if one and 100 * len(one & other) >= 80 * len(one | other)]
     component = {i: i for i in sets}
-    for _ in range(4):  # links in these rows are at most this long
-        for a, one in sets.items():
-            for b, other in sets.items():
-                if one and 100 * len(one & other) >= 80 * len(one | other):
-                    component[a] = min(component[a], component[b])
+    for _ in sets:
+        for a, b in links:
+            component[a] = min(component[a], component[b])
     found = by_id(near_dedup.group_near_duplicates(docs, shingle_words=2).collect(), "n_shingles", "component_id", "kept")
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
     assert near_dedup.group_near_duplicates(empty).count() == 0
