@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 
+# A full date and time of day, with an offset or none. Spark alone would also
+# read "10:30" (as today), "2026" and zone names.
+_FULL_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?\s*(Z|[+-]\d{1,2}(:?\d{2})?)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,9 +25,9 @@ def _col(c: Column | str) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """ISO-8601 text with an offset (``Z``, ``-05:00``, ``+10:00``) to a UTC
-    instant. NULL, empty or invalid text, impossible dates included, give NULL
-    instead of an error."""
-    return F.try_to_timestamp(_col(text))
+    instant. NULL, empty or invalid text, impossible dates and texts without a
+    full date and time included, give NULL instead of an error."""
+    return F.when(_col(text).rlike(_FULL_TIME), F.try_to_timestamp(_col(text)))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -52,9 +52,9 @@ def _observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 def _observed(obs: Observation, fallback) -> int:
     # Adaptive execution can replace a plan proven empty, metrics node
-    # included; the fallback then counts the stored copy.
+    # included, and then there is no count; the fallback counts the stored copy.
     try:
-        return int(obs.get.get("rows", 0))
+        return int(obs.get["rows"])
     except Exception:
         return int(fallback())
 
@@ -85,8 +85,7 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
         staged_rows,
         _observed(appended_obs, lambda: fresh.count()),
     )
-    if result.appended_rows:
-        append_alerts(fresh, tables, cluster=cluster, known_rows=result.appended_rows)
+    append_alerts(fresh, tables, cluster=cluster, known_rows=result.appended_rows)
     append_load_log(spark, [(result.batch_date, result.features, result.staged_rows, result.appended_rows)], tables)
     return result
 

@@ -34,15 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> tuple:
+    """What the tables consist of now: every file's path, length and time, as
+    the file system of the path lists them."""
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
     parts = []
     for name in ("alert_features", "zone_features"):
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append((path, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((path, None, None))
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(parts))
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            parts.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return (spark.sparkContext.applicationId, data_dir, tuple(sorted(parts)))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> TableLocations:
