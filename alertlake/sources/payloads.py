@@ -23,7 +23,11 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     missing or not an array), ``usable`` (status 200 and a JSON object) and
     ``reason`` (``http_error``, ``invalid_json`` or ``no_features``; NULL for
     a clean response)."""
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    # Spark's JSON functions ignore what follows the first value. In brackets,
+    # a body must be one value alone; it also has to end with its own brace.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
+    ended = F.col("body").rlike(r"\}\s*\z")
+    is_object = F.coalesce(F.json_object_keys(F.col("body")).isNotNull() & alone & ended, F.lit(False))
     features = F.when(is_object, F.from_json(F.col("body"), _ENVELOPE).getField("features"))
     return (
         payloads.withColumn("is_object", is_object)

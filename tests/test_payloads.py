@@ -10,7 +10,7 @@ import pytest
 
 from alertlake.plans import ingest
 from alertlake.plans.tables import TableLocations, read_landed_lines
-from alertlake.sources.payloads import bad_payload_report, unwrap_features
+from alertlake.sources.payloads import classify_payloads, bad_payload_report, unwrap_features
 from tests.conftest import data_dir
 
 
@@ -156,3 +156,10 @@ def test_refetch_without_features_replaces_the_day(spark, workdir):
     landed = read_landed_lines(spark, tables.raw_alerts)
     assert [(r.batch_date.isoformat(), r.feature_id) for r in landed.collect()] == [("2026-03-02", "c")]
     assert landed.where(F.col("feature") == "").count() == 0
+
+
+def test_text_after_the_object_is_rejected(spark):
+    bodies = ['{"features": []}', '{"features": []} \n', '{"features": []} trailing', '{"features": []}{}', '{"features": []}]', "[]"]
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id int, status_code int, body string")
+    found = {r["fetch_id"]: r["is_object"] for r in classify_payloads(rows).collect()}
+    assert found == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
