@@ -8,7 +8,7 @@ buckets, where similar documents meet.
 
 A bucket doesn't compare all its members. It links each to one centre, and is
 done once all of them turn out to belong together. Where groups stay apart, it
-goes on with another centre a round, for as long as that joins groups anywhere.
+goes on with a few more centres a round, for as long as that joins groups anywhere.
 So the number of comparisons grows with the number of documents, not with the
 square of a bucket. Each comparison is of the full sets.
 """
@@ -29,8 +29,10 @@ BIN_EDGES = np.array([-(-i * 2**64 // BINS) for i in range(BINS)], np.uint64)
 #: Documents without an id come after all others.
 NO_ID = 2**63 - 1
 
+#: Members of a bucket that meet all its others in one round.
+CENTRES = 8
 #: Rounds without a new link after which buckets that are still apart are left so.
-IDLE_ROUNDS = 2
+IDLE_ROUNDS = 1
 
 SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, set_high bigint, set_low bigint, bands array<bigint>"
 
@@ -137,7 +139,7 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked. ``members`` has
     the ``bucket`` and ``node`` of buckets with several nodes."""
-    components, links, idle, number = None, None, 0, 0
+    components, idle, number = None, 0, 0
     while idle < IDLE_ROUNDS:
         if components is None:
             labelled = members.withColumn("component", F.col("node"))
@@ -146,23 +148,27 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         bucket = Window.partitionBy("bucket")
         apart = labelled.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low != high")
         # All buckets prefer the same centres, so that the same few pairs come from many buckets.
-        order = F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "component")
-        apart = saved(apart.withColumn("centre", F.min(order).over(bucket)).select("bucket", "node", "component", "centre"), "pairs")
-        pairs = apart.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+        place = F.row_number().over(bucket.orderBy(F.xxhash64("node", F.lit(number)), "node"))
+        chosen = F.when(F.col("place") <= (CENTRES if number else 1), F.struct("node", "component"))
+        apart = apart.withColumn("place", place).withColumn("centres", F.collect_list(chosen).over(bucket))
+        apart = saved(apart.select("bucket", "node", "component", "place", "centres"), "pairs")
+        met = apart.select("node", "component", F.explode("centres").alias("centre")).where("component != centre.component")
+        pairs = met.select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         if not number:
             # At first each node meets only the centre it shares most buckets with.
             pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
-            # The centre has then met all others; the next round goes on without it.
-            members = apart.where("node != centre.node").select("bucket", "node")
-        pairs = saved(pairs.select("a", "b").distinct(), "pairs")
+            # The centres have then met all others; the next round goes on without them.
+            members = apart.where(F.col("place") > CENTRES).select("bucket", "node")
+        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
             break
         found = saved(verify_pairs(pairs, sets, percent), "links")
         idle = idle + 1 if found.isEmpty() else 0
         if not idle:
-            links = found if links is None else links.unionByName(found)
-            components = connect(links)
+            # Links of earlier rounds are in the components, as one link a node.
+            known = found if components is None else found.unionByName(components.toDF("a", "b"))
+            components = connect(known)
         number += 1
     return components
 
