@@ -28,7 +28,7 @@ def successor_links(raw: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(links: DataFrame) -> DataFrame:
     """(alert_id, final_alert_id, hops) for every alert with a successor;
     NULL final and hops for alerts whose path revisits an alert."""
     links = cut_lineage(links.select("alert_id", "successor"))
@@ -38,7 +38,6 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = links.select("alert_id", F.col("successor").alias("ptr"), F.lit(1).cast("long").alias("hops"))
     step = links.select(F.col("alert_id").alias("_node"), F.col("successor").alias("_next"))
 
-    rounds = 0
     while True:
         # Pointer doubling uses the current state as its own jump table.
         jump = state.select(F.col("alert_id").alias("_node"), F.col("ptr").alias("_jptr"), F.col("hops").alias("_jhops"))
@@ -51,10 +50,9 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
                 F.when(unresolved, F.col("hops") + F.col("_jhops")).otherwise(F.col("hops")).alias("hops"),
             )
         )
-        rounds += 1
         still = state.join(step, state["ptr"] == step["_node"], "left_semi")
         pending = still.where(F.col("hops") <= F.lit(n_linked)).limit(1).count()
-        if pending == 0 or rounds >= max_rounds:
+        if pending == 0:
             break
     # Resolved when the pointer has no successor; otherwise a cycle.
     resolved = state.join(step, state["ptr"] == step["_node"], "left_anti")

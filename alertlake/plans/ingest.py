@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.plans.loads import backfill
+from alertlake.operators.history import daily_states, state_history
+from alertlake.plans.loads import backfill, load_zones
 from alertlake.plans.tables import TableLocations, land_chosen, read_landed_features, read_production
+from alertlake.schemas import RAW_ZONE_FEATURE
 from alertlake.session import use_utc
-from alertlake.sources.payloads import bad_payload_report, choose_daily_responses, classify_payloads
+from alertlake.sources.payloads import bad_payload_report, choose_daily_responses, classify_payloads, single_line
 
 QUARANTINE_COLUMNS = ["fetch_id", "window_start", "fetched_at", "status_code", "reason"]
 
@@ -43,4 +45,39 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, tables: TableLocat
     return read_production(spark, tables)
 
 
-__all__ = ["quarantine", "land_payloads", "ingest_payloads", "bad_payload_report"]
+def ingest_zone_responses(spark: SparkSession, responses: DataFrame, tables: TableLocations) -> DataFrame:
+    """Land the latest usable zone response and replace the zone lookup with its
+    zones. A response is usable with status 200 and a JSON object whose
+    ``features`` is an array with elements; others go to the quarantine with
+    their reason. Without a usable response the previous lookup stays, and
+    ``ValueError`` is raised."""
+    classified = classify_payloads(responses)
+    filled = F.coalesce(F.size("features") > 0, F.lit(False))
+    reason = F.coalesce("reason", F.when(~filled, "no_features"), F.when(~F.coalesce("usable", F.lit(False)), "http_error"))
+    judged = classified.withColumn("reason", reason)
+    judged.where("reason IS NOT NULL").select("fetch_id", "fetched_at", "status_code", "reason").write.mode("overwrite").parquet(tables.zone_quarantine)
+
+    good = judged.where("reason IS NULL")
+    latest = good.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).select("features").limit(1)
+    if latest.isEmpty():
+        raise ValueError("no usable zone response; the zone lookup stays as it is")
+    lines = latest.select(F.explode("features").alias("feature")).select(F.coalesce(single_line(F.col("feature")), F.lit("null")).alias("value"))
+    lines.write.mode("overwrite").text(tables.raw_zones)
+    zones = spark.read.text(tables.raw_zones).select(F.from_json("value", RAW_ZONE_FEATURE).alias("zone")).select("zone.*")
+    return load_zones(spark, zones, tables)
+
+
+def record_alert_states(spark: SparkSession, raw: DataFrame, tables: TableLocations) -> DataFrame:
+    """Add the landing days of ``raw`` to the history of alert states, each at
+    its place however late it comes, and return the whole history. A day that
+    is recorded again replaces itself, so a rerun changes nothing."""
+    use_utc(spark)
+    states = daily_states(raw)
+    by_day = states.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_day.partitionBy("batch_date").parquet(tables.alert_states)
+    history = state_history(spark.read.schema(states.schema).parquet(tables.alert_states))
+    history.write.mode("overwrite").parquet(tables.alert_history)
+    return spark.read.schema(history.schema).parquet(tables.alert_history)
+
+
+__all__ = ["quarantine", "land_payloads", "ingest_payloads", "ingest_zone_responses", "record_alert_states", "bad_payload_report"]

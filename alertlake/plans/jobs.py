@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import as_date
+from alertlake.operators import history as H
 from alertlake.operators import production as P
 from alertlake.operators import transform as X
 from alertlake.plans import compaction, ingest, loads
 from alertlake.plans import tables as TB
-from alertlake.plans.warehouse import read_table
+from alertlake.plans.warehouse import production, read_table
 from alertlake.schemas import PARTITION_COLUMN
 from alertlake.session import run_folder, use_utc
 from alertlake.sources import payloads as PL
@@ -134,6 +135,30 @@ def raw_alert_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.read_landed_lines(spark, tables.raw_alerts)
 
 
+def zone_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the latest usable zone response and load the zone lookup from it."""
+    tables = _fresh_tables(spark, "zone-responses")
+    return ingest.ingest_zone_responses(spark, read_table(spark, data_dir, "zone_payloads"), tables)
+
+
+def alert_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered state of each alert, with the days it held."""
+    tables = _fresh_tables(spark, "states")
+    return ingest.record_alert_states(spark, read_table(spark, data_dir, "alert_features"), tables)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production rows at odds with a later refetch of the alert history.
+    Refetched days that lack a page are written to a report in the run's folder."""
+    use_utc(spark)
+    responses = PL.classify_payloads(read_table(spark, data_dir, "alert_refetches"))
+    windows = H.refetch_windows(responses)
+    windows.where("NOT complete").select("window_start").write.parquet(f"{run_folder(spark, 'refetch')}/incomplete")
+    features = responses.where("usable").select(F.explode("features").alias("feature"))
+    refetched = X.transform_alerts(PL.features_from_json_text(features), keep=())
+    return H.reconcile_feed(production(spark, data_dir), refetched, windows)
+
+
 def unwrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per feature of every response that parses as a JSON object;
     bodies that do not parse are written to a rejected-responses report (with

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from alertlake.operators import analytics as A
 from alertlake.operators import approx as AP
 from alertlake.operators import chains as C
+from alertlake.operators import history as H
 from alertlake.operators import intervals as I
 from alertlake.operators import reports as R
 from alertlake.operators import production as P
@@ -229,6 +230,12 @@ def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_alerts(raw, C.resolve_chains(C.successor_links(raw)))
 
 
+def alert_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From first sent to expiry or supersession, per thread of updates."""
+    raw = _raw(spark, data_dir)
+    return H.alert_lifecycles(raw, C.resolve_chains(C.successor_links(raw)))
+
+
 # --- time in force ---------------------------------------------------------
 
 

@@ -9,6 +9,10 @@ Layout under a warehouse root::
     production/load_log         one row per loaded landing day
     raw/alerts                  landed raw features, JSON lines per batch_date
     raw/quarantine              API responses that could not be loaded, with the reason
+    raw/zones                   landed zone records of the latest snapshot, JSON lines
+    raw/zone_quarantine         zone responses that could not be loaded, with the reason
+    production/alert_states     state of each alert per landing day
+    production/alert_history    states of each alert with the days they held
 
 Parquet has no transactions, so a single writer per table is assumed. Appends
 and overwrites go through Spark's file commit protocol: a failed job leaves no
@@ -55,6 +59,10 @@ class TableLocations:
     load_log: str
     raw_alerts: str
     quarantine: str
+    raw_zones: str
+    zone_quarantine: str
+    alert_states: str
+    alert_history: str
 
     @classmethod
     def under(cls, root: str) -> "TableLocations":
@@ -67,6 +75,10 @@ class TableLocations:
             load_log=f"{root}/production/load_log",
             raw_alerts=f"{root}/raw/alerts",
             quarantine=f"{root}/raw/quarantine",
+            raw_zones=f"{root}/raw/zones",
+            zone_quarantine=f"{root}/raw/zone_quarantine",
+            alert_states=f"{root}/production/alert_states",
+            alert_history=f"{root}/production/alert_history",
         )
 
 
@@ -130,29 +142,17 @@ def write_staging(batch: DataFrame, tables: TableLocations) -> None:
 
 
 def cluster_by_zone(df: DataFrame) -> DataFrame:
-    """Lay rows out for zone filters: partitions are rebalanced on
-    ``effective_date`` (adaptive execution splits a large day over several
-    tasks and merges small ones, with no sampling pass) and sorted by
-    (effective_date, affectedZone) inside each file, so a zone's rows sit in
-    few row groups whose min/max statistics let scans skip the rest."""
-    return df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
+    """Lay rows out for zone filters: each file holds a range of (day, zone), so
+    a day that fills several files has every zone in one of them, or in
+    neighbours if the zone is large. Sorted inside, their min/max statistics
+    let scans skip the rest."""
+    return df.repartitionByRange(PARTITION_COLUMN, "affectedZone", "id").sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
 
 
-# Appends of at most this many rows are written by one sorted task, without
-# the rebalancing shuffle.
-SMALL_APPEND_ROWS = 200_000
-
-
-def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True, known_rows: int | None = None) -> None:
-    """Append fact rows to production, partitioned by ``effective_date``.
-
-    ``known_rows`` (the row count, when the caller has it) lets a small append
-    skip the rebalancing shuffle.
-    """
+def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True) -> None:
+    """Append fact rows to production, partitioned by ``effective_date``."""
     out = rows.select(*PRODUCTION_COLUMNS)
-    if cluster and known_rows is not None and known_rows <= SMALL_APPEND_ROWS:
-        out = out.coalesce(1).sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
-    elif cluster:
+    if cluster:
         out = cluster_by_zone(out)
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
 

@@ -8,7 +8,7 @@ error documents, truncated, pretty-printed, or lack ``features``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.schemas import RAW_ALERT_FEATURE
@@ -17,6 +17,18 @@ from alertlake.schemas import RAW_ALERT_FEATURE
 _ENVELOPE = "struct<features: array<string>>"
 
 
+def _as_json(elements: Column) -> Column:
+    """The elements of ``features`` as valid JSON each: reading them as text takes
+    the quotes off a string and turns null into NULL."""
+    typed = F.try_variant_get(F.try_parse_json(F.col("body")), "$.features", "array<variant>")
+
+    def written(text: Column, position: Column) -> Column:
+        element = F.get(typed, position)
+        return F.when(text.isNull(), "null").when(F.schema_of_variant(element) == "STRING", F.to_json(element)).otherwise(text)
+
+    return F.transform(elements, written)
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``is_object`` (body parses as a JSON object), ``features`` (the
     elements of a ``features`` array as single-line JSON, NULL when the key is
@@ -28,7 +40,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
     ended = F.col("body").rlike(r"\}\s*\z")
     is_object = F.coalesce(F.json_object_keys(F.col("body")).isNotNull() & alone & ended, F.lit(False))
-    features = F.when(is_object, F.from_json(F.col("body"), _ENVELOPE).getField("features"))
+    features = F.when(is_object, _as_json(F.from_json(F.col("body"), _ENVELOPE).getField("features")))
     return (
         payloads.withColumn("is_object", is_object)
         .withColumn("features", features)
