@@ -15,6 +15,8 @@ square of a bucket. Each comparison is of the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,8 @@ NO_ID = 2**63 - 1
 CENTRES = 8
 #: Rounds without a new link after which buckets that are still apart are left so.
 IDLE_ROUNDS = 1
+#: Links that one task joins at once; they take it about 100 MB.
+TASK_LINKS = 1_000_000
 
 SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, set_high bigint, set_low bigint, bands array<bigint>"
 
@@ -97,20 +101,45 @@ def sign_documents(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(rows, sign, SIGNED)
 
 
+def span_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of one task by one a node, to the smallest node that it
+    reaches over them."""
+    links = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    ends = np.concatenate((links["a"].to_numpy(), links["b"].to_numpy()))
+    nodes, places = np.unique(ends, return_inverse=True)
+    one, other = places[: len(links)], places[len(links) :]
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    hangs = root != np.arange(len(nodes))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[hangs]), pa.array(nodes[root[hangs]])], ["a", "b"])
+
+
+def hang_on_smallest(edges: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of every node on its smallest one, then the
+    smaller ones. Repeated, this leaves all nodes on the smallest of their component."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    small = large.join(large.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return small.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable over ``links``
-    (columns a, b; nodes in no link are left out). Each round hangs the larger
-    neighbours of every node on its smallest one, then the smaller ones, until
-    all nodes hang on the smallest of their component."""
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before = None
+    (columns a, b; nodes in no link are left out).
+
+    Tasks of up to TASK_LINKS links first join what they hold. Where it takes
+    more than one, shuffles join the rest, in rounds until nothing changes."""
+    edges, before = links, None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        edges = saved(small.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).distinct(), "components")
+        tasks = -(-edges.count() // TASK_LINKS)
+        edges = saved(edges.coalesce(max(tasks, 1)).mapInArrow(span_links, "a bigint, b bigint"), "components")
+        if tasks <= 1:
+            break
+        edges = saved(hang_on_smallest(edges), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -149,6 +149,17 @@ def test_near_copies_share_a_component(docs, empty, rows):
     assert near_dedup.group_near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("task_links", [10, 1_000_000])
+def test_links_join_however_many_tasks_they_take(spark, monkeypatch, task_links):
+    monkeypatch.setattr(near_dedup, "TASK_LINKS", task_links)
+    # A path, a star whose centre is its largest node, and a ring.
+    links = [(i, i + 1) for i in range(40)] + [(200, i) for i in range(100, 130)] + [(300 + i, 300 + (i + 1) % 9) for i in range(9)]
+    links = spark.createDataFrame([(b, a) if a % 3 else (a, b) for a, b in links], "a bigint, b bigint").repartition(6)
+    found = {r["node"]: r["component"] for r in near_dedup.connect(links).collect()}
+    assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys([*range(100, 130), 200], 100), **dict.fromkeys(range(300, 309), 300)}
+    assert near_dedup.connect(links.where("false")).count() == 0
+
+
 def test_repeated_passages_go(docs, empty, rows):
     times = Counter()
     for _, text, *_ in rows:
