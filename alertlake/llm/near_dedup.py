@@ -10,7 +10,8 @@ A bucket doesn't compare all its members. It links each to one centre, and is
 done once all of them turn out to belong together. Where groups stay apart, it
 goes on with a few more centres a round, for as long as that joins groups anywhere.
 So the number of comparisons grows with the number of documents, not with the
-square of a bucket. Each comparison is of the full sets.
+square of a bucket. A sketch of each set rules out most pairs that can't be
+linked, and no others; the rest are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from alertlake.llm.batches import ROW_KEY, map_batches, mixed, saved, split_words, with_row_key, word_hashes
 
@@ -32,11 +33,14 @@ BIN_EDGES = np.array([-(-i * 2**64 // BINS) for i in range(BINS)], np.uint64)
 NO_ID = 2**63 - 1
 
 #: Members of a bucket that meet all its others in one round.
-CENTRES = 8
+CENTRES = 16
 #: Rounds without a new link after which buckets that are still apart are left so.
 IDLE_ROUNDS = 1
 #: Links that one task joins at once; they take it about 100 MB.
 TASK_LINKS = 1_000_000
+#: 64-bit words of a set's parities.
+PARITY_WORDS = 8
+SKETCH = pa.struct([("size", pa.int64()), *((f"p{i}", pa.int64()) for i in range(PARITY_WORDS))])
 
 SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, set_high bigint, set_low bigint, bands array<bigint>"
 
@@ -165,40 +169,48 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second"), compare, "a bigint, b bigint")
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Deal a set's values to PARITY_WORDS * 64 cells; a bit for each cell that
+    holds an odd number of them."""
+    odd = np.bincount((values % np.uint64(PARITY_WORDS * 64)).astype(np.int64), minlength=PARITY_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(one: Column, other: Column, percent: int) -> Column:
+    """False only for sets that can't share ``percent`` of their union: every
+    bit in which their parities differ stands for a value that one set lacks."""
+    differ = sum((F.bit_count(one[f"p{i}"].bitwiseXOR(other[f"p{i}"])) for i in range(PARITY_WORDS)), F.lit(0))
+    both = one["size"] + other["size"]
+    return 100 * (both - differ) >= percent * (both + differ)
+
+
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked. ``members`` has
-    the ``bucket`` and ``node`` of buckets with several nodes."""
-    components, idle, number = None, 0, 0
+    the ``bucket`` and ``node`` of buckets with several nodes, the node's
+    ``place`` in the bucket, and its ``sketch`` for ``may_link``."""
+    components, idle, met, centres = None, 0, 0, 1
     while idle < IDLE_ROUNDS:
+        # Former centres have met all others of their buckets.
+        waiting = members.where(F.col("place") > met)
         if components is None:
-            labelled = members.withColumn("component", F.col("node"))
+            labelled = waiting.withColumn("component", F.col("node"))
         else:
-            labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        bucket = Window.partitionBy("bucket")
-        apart = labelled.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low != high")
-        # All buckets prefer the same centres, so that the same few pairs come from many buckets.
-        place = F.row_number().over(bucket.orderBy(F.xxhash64("node", F.lit(number)), "node"))
-        chosen = F.when(F.col("place") <= (CENTRES if number else 1), F.struct("node", "component"))
-        apart = apart.withColumn("place", place).withColumn("centres", F.collect_list(chosen).over(bucket))
-        apart = saved(apart.select("bucket", "node", "component", "place", "centres"), "pairs")
-        met = apart.select("node", "component", F.explode("centres").alias("centre")).where("component != centre.component")
-        pairs = met.select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
-        if not number:
+            labelled = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        chosen = F.when(F.col("place") <= met + centres, F.struct("node", "component", "sketch"))
+        near = labelled.withColumn("centres", F.collect_list(chosen).over(Window.partitionBy("bucket")))
+        near = near.withColumn("centres", F.filter("centres", lambda c: (c.component != F.col("component")) & may_link(c.sketch, F.col("sketch"), percent)))
+        pairs = near.select(F.explode("centres.node").alias("a"), F.col("node").alias("b"))
+        if centres == 1:
             # At first each node meets only the centre it shares most buckets with.
             pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        else:
-            # The centres have then met all others; the next round goes on without them.
-            members = apart.where(F.col("place") > CENTRES).select("bucket", "node")
         pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
         found = saved(verify_pairs(pairs, sets, percent), "links")
-        idle = idle + 1 if found.isEmpty() else 0
-        if not idle:
+        if not found.isEmpty():
             # Links of earlier rounds are in the components, as one link a node.
-            known = found if components is None else found.unionByName(components.toDF("a", "b"))
-            components = connect(known)
-        number += 1
+            components = connect(found if components is None else found.unionByName(components.toDF("a", "b")))
+        elif centres > 1:
+            idle += 1
+        met, centres = (met + CENTRES, CENTRES) if centres > 1 else (0, CENTRES)
     return components
 
 
@@ -219,18 +231,25 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = saved(classes.agg(F.min(ROW_KEY).alias("node"), F.min("doc_id").alias("least"), F.first("bands").alias("bands")), "nodes")
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
-    members = saved(shared.select("bucket", "node"), "buckets")
+    bucket = Window.partitionBy("bucket")
+    # All buckets prefer the same centres, so that the same few pairs come from many buckets.
+    place = F.row_number().over(bucket.orderBy(F.xxhash64("node"), "node"))
+    shared = buckets.withColumns({"place": place, "n": F.count("*").over(bucket)}).where("n > 1")
+    members = saved(shared.select("bucket", "node", "place"), "buckets")
 
     def pack_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text"), shingle_words)]
-        return pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
+        sets = shingle_sets(batch.column("text"), shingle_words)
+        sketches = [{"size": len(s), **{f"p{i}": int(p) for i, p in enumerate(parities(s))}} for s in sets]
+        columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(sketches, SKETCH)]
+        return pa.RecordBatch.from_arrays(columns, ["node", "shingles", "sketch"])
 
     texts = with_row_key(docs.select("doc_id", "text")).select(F.col(ROW_KEY).alias("node"), "text")
     wanted = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    sets = saved(map_batches(wanted, pack_sets, "node bigint, shingles binary"), "sets")
+    fields = ", ".join(f"{f.name}: bigint" for f in SKETCH)
+    sets = saved(map_batches(wanted, pack_sets, f"node bigint, shingles binary, sketch struct<{fields}>"), "sets")
 
-    components = link_sets(members, sets, percent)
+    members = members.join(sets.select("node", "sketch"), "node")
+    components = link_sets(members, sets.drop("sketch"), percent)
     if components is not None:
         nodes = nodes.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
     smallest = F.min("least").over(Window.partitionBy("node"))
