@@ -23,9 +23,12 @@ QUARANTINE_COLUMNS = ["fetch_id", "window_start", "fetched_at", "status_code", "
 
 
 def quarantine(payloads: DataFrame, tables: TableLocations) -> None:
-    """Append responses that cannot feed the load, with the reason."""
+    """Append responses that cannot feed the load, with the reason. Those that
+    the table already lists are not added again."""
     bad = classify_payloads(payloads).where(~F.col("usable")).select(*QUARANTINE_COLUMNS)
-    bad.write.mode("append").parquet(tables.quarantine)
+    bad.limit(0).write.mode("append").parquet(tables.quarantine)  # the table exists from here on
+    listed = payloads.sparkSession.read.schema(bad.schema).parquet(tables.quarantine).select("fetch_id")
+    bad.join(listed, "fetch_id", "left_anti").write.mode("append").parquet(tables.quarantine)
 
 
 def land_payloads(payloads: DataFrame, tables: TableLocations) -> None:

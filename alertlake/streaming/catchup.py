@@ -61,6 +61,9 @@ def ingest_stream(
     use_utc(spark)
     ensure_tables(spark, tables)
     stream = file_stream(spark, landing_root, schema, fmt, max_files_per_trigger)
+    if "landed_at" not in schema.names:
+        # Files without a landing time arrived when they were last written.
+        stream = stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))
     return (
         stream.writeStream.foreachBatch(lambda df, bid: load_micro_batch(df, bid, tables))
         .option("checkpointLocation", checkpoint)

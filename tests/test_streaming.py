@@ -60,6 +60,21 @@ def test_catchup_stream_equals_daily_loads(spark, workdir):
         assert rows(read_production(spark, tables)) == expected
 
 
+def test_first_file_to_arrive_wins_however_files_are_batched(spark, workdir):
+    now = time.time()
+
+    def alert(headline):  # made up for the test
+        return {"properties": {"id": "A", "headline": headline, "effective": "2025-03-30T10:00:00Z", "affectedZones": ["z1"]}}
+
+    for files_per_trigger in (1, None):
+        root = os.path.join(workdir, f"late{files_per_trigger}")
+        landing, tables = os.path.join(root, "landing"), TableLocations.under(os.path.join(root, "wh"))
+        land(landing, "2025-03-31", [alert("arrived first")], now - 100)
+        land(landing, "2025-03-30", [alert("arrived late")], now - 50)
+        ingest_stream(spark, landing, SCHEMA, tables, os.path.join(root, "ckpt"), "json", files_per_trigger).awaitTermination()
+        assert [r["headline"] for r in read_production(spark, tables).collect()] == ["arrived first"]
+
+
 def test_zone_count_stream_equals_batch_counts(spark, workdir):
     landing = os.path.join(workdir, "landing")
     now = time.time()
