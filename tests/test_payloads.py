@@ -119,6 +119,7 @@ def test_landing_and_ingest(spark, scale, workdir):
     # Landing again replaces days rather than adding to them.
     ingest.land_payloads(raw, tables)
     assert read_landed_lines(spark, tables.raw_alerts).count() == sum(expected_landing.values())
+    assert spark.read.parquet(tables.quarantine).count() == n_bad
 
 
 def test_bad_payload_reasons(spark):
