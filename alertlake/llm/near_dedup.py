@@ -10,7 +10,9 @@ A bucket doesn't compare all its members. It links each to one centre, and is
 done once all of them turn out to belong together. Where groups stay apart, it
 goes on with a few more centres a round, for as long as that joins groups anywhere.
 So the number of comparisons grows with the number of documents, not with the
-square of a bucket. A sketch of each set rules out most pairs that can't be
+square of a bucket. Members that are still apart then are settled by their rarest
+shingles: with all shingles in one order, rarest first, two sets that are alike
+share one near the start of both, and only such pairs are compared. A sketch of each set rules out most pairs that can't be
 linked, and no others; the rest are compared by their full sets.
 """
 
@@ -34,8 +36,10 @@ NO_ID = 2**63 - 1
 
 #: Members of a bucket that meet all its others in one round.
 CENTRES = 16
-#: Rounds without a new link after which buckets that are still apart are left so.
+#: Rounds without a new link after which the rarest shingles settle what is still apart.
 IDLE_ROUNDS = 1
+#: Cells in which shingles are counted to tell the rare ones.
+RARITY_CELLS = 1 << 20
 #: Links that one task joins at once; they take it about 100 MB.
 TASK_LINKS = 1_000_000
 #: 64-bit words of a set's parities.
@@ -184,33 +188,108 @@ def may_link(one: Column, other: Column, percent: int) -> Column:
     return 100 * (both - differ) >= percent * (both + differ)
 
 
+def count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many ``sets`` have a shingle in each of RARITY_CELLS cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_CELLS, np.int64)
+        for batch in batches:
+            for values in batch.column("shingles").to_pylist():
+                np.add.at(counts, np.frombuffer(values, np.uint64) % np.uint64(RARITY_CELLS), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    table = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_CELLS, np.int64)
+    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def pair_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``nodes`` (node, component) that may be linked and
+    are of different components.
+
+    Sets of sizes m and n are linked if they share s = percent * (m + n) /
+    (100 + percent) shingles or more. In any common order, the first that they
+    share then has at least s - 1 others after it in both. Rarest first, few
+    other pairs share one so early."""
+    wanted = sets.join(nodes, "node")
+    counts = sets.sparkSession.sparkContext.broadcast(count_shingles(wanted))
+
+    def first_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, places, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+        for packed in batch.column("shingles").to_pylist():
+            own = np.frombuffer(packed, np.uint64)
+            order = np.lexsort((own, counts.value[own % np.uint64(RARITY_CELLS)]))
+            # Linked sets share at least ``percent`` of the larger one.
+            values.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]])
+            places.append(np.arange(len(values[-1])))
+            sizes.append(len(own))
+        rows = np.repeat(np.arange(batch.num_rows), [len(v) for v in values[1:]])
+        after = np.array(sizes, np.int64)[rows] - np.concatenate(places)
+        columns = [pa.array(np.concatenate(values).view(np.int64)), batch.column("node").take(pa.array(rows)), batch.column("component").take(pa.array(rows))]
+        columns += [pa.array(np.array(sizes, np.int64)[rows]), pa.array(after)]
+        return pa.RecordBatch.from_arrays(columns, ["shingle", "node", "component", "size", "remain"])
+
+    schema = "shingle bigint, node bigint, component bigint, size bigint, remain bigint"
+    first = saved(map_batches(wanted.select("node", "component", "shingles"), first_shingles, schema), "rare")
+    # The smaller set of a pair has its first common shingle earlier still.
+    early = (100 + percent) * F.col("remain") >= 2 * percent * F.col("size")
+    held = first.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max(early).alias("early"))
+    held = held.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"), F.max("early").alias("early"))
+    first = saved(first.join(held.where("early AND n > 1").select("shingle", "main"), "shingle"), "rare")
+
+    # One of each pair is outside the component that has the shingle most often.
+    one, other = first.where("component != main").alias("one"), first.alias("other")
+    shared = percent * (F.col("one.size") + F.col("other.size"))
+    met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component"))
+    met &= ((100 + percent) * F.col("one.remain") >= shared) & ((100 + percent) * F.col("other.remain") >= shared)
+    met &= (F.col("other.component") == F.col("other.main")) | (F.col("one.node") < F.col("other.node"))
+    pairs = one.join(other, met).select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
+    sketches = sets.select("node", "sketch")
+    pairs = pairs.join(sketches.toDF("a", "first"), "a").join(sketches.toDF("b", "second"), "b")
+    return pairs.where(may_link(F.col("first"), F.col("second"), percent)).select("a", "b")
+
+
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked. ``members`` has
     the ``bucket`` and ``node`` of buckets with several nodes, the node's
     ``place`` in the bucket, and its ``sketch`` for ``may_link``."""
     components, idle, met, centres = None, 0, 0, 1
-    while idle < IDLE_ROUNDS:
+
+    def waiting() -> DataFrame:
         # Former centres have met all others of their buckets.
-        waiting = members.where(F.col("place") > met)
+        rest = members.where(F.col("place") > met)
         if components is None:
-            labelled = waiting.withColumn("component", F.col("node"))
-        else:
-            labelled = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            return rest.withColumn("component", F.col("node"))
+        return rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def link(pairs: DataFrame) -> bool:
+        nonlocal components
+        found = saved(verify_pairs(saved(pairs, "pairs"), sets, percent), "links")
+        if found.isEmpty():
+            return False
+        # Links of earlier rounds are in the components, as one link a node.
+        components = connect(found if components is None else found.unionByName(components.toDF("a", "b")))
+        return True
+
+    while idle < IDLE_ROUNDS:
         chosen = F.when(F.col("place") <= met + centres, F.struct("node", "component", "sketch"))
-        near = labelled.withColumn("centres", F.collect_list(chosen).over(Window.partitionBy("bucket")))
+        near = waiting().withColumn("centres", F.collect_list(chosen).over(Window.partitionBy("bucket")))
         near = near.withColumn("centres", F.filter("centres", lambda c: (c.component != F.col("component")) & may_link(c.sketch, F.col("sketch"), percent)))
         pairs = near.select(F.explode("centres.node").alias("a"), F.col("node").alias("b"))
         if centres == 1:
             # At first each node meets only the centre it shares most buckets with.
             pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        found = saved(verify_pairs(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            # Links of earlier rounds are in the components, as one link a node.
-            components = connect(found if components is None else found.unionByName(components.toDF("a", "b")))
-        elif centres > 1:
-            idle += 1
+        joined = link(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        idle += not joined and centres > 1
         met, centres = (met + CENTRES, CENTRES) if centres > 1 else (0, CENTRES)
+
+    rest = waiting().select("bucket", "node", "component")
+    apart = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    nodes = saved(rest.join(apart, "bucket", "left_semi").select("node", "component").distinct(), "apart")
+    if not nodes.isEmpty():
+        link(pair_by_rare_shingles(nodes, sets, percent))
     return components
 
 
@@ -249,7 +328,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = saved(map_batches(wanted, pack_sets, f"node bigint, shingles binary, sketch struct<{fields}>"), "sets")
 
     members = members.join(sets.select("node", "sketch"), "node")
-    components = link_sets(members, sets.drop("sketch"), percent)
+    components = link_sets(members, sets, percent)
     if components is not None:
         nodes = nodes.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
     smallest = F.min("least").over(Window.partitionBy("node"))

@@ -149,6 +149,19 @@ def test_near_copies_share_a_component(docs, empty, rows):
     assert near_dedup.group_near_duplicates(empty).count() == 0
 
 
+def test_near_copies_are_found_in_a_family_on_one_template(spark):
+    # Made-up texts: all share 1000 words and stay just under four fifths alike,
+    # but for three pairs that share three more words.
+    template = " ".join(f"t{i}" for i in range(1001))
+    texts = [[f"d{i}w{n}" for n in range(127)] for i in range(400)]
+    pairs = [(50, 51), (150, 250), (300, 399)]
+    for a, b in pairs:
+        texts[b][-4:] = texts[a][-4:]
+    docs = spark.createDataFrame([(i, f"{template} {' '.join(t)}", "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(near_dedup.group_near_duplicates(docs, shingle_words=2).collect(), "component_id")
+    assert {i: c for i, (c,) in found.items() if c != i} == {b: a for a, b in pairs}
+
+
 @pytest.mark.parametrize("task_links", [10, 1_000_000])
 def test_links_join_however_many_tasks_they_take(spark, monkeypatch, task_links):
     monkeypatch.setattr(near_dedup, "TASK_LINKS", task_links)
