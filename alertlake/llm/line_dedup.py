@@ -3,8 +3,9 @@
 Lines are dealt to tasks by ranges of their hash, and within a task sorted by
 hash, document and place. One pass over this order sees each line's first
 document first and marks all later ones. A line so common that its rows fill
-several tasks is settled afterwards: each of these tasks names the first
-document it saw, and the smallest of them keeps the line. What comes back is a
+several tasks, or that the border between two tasks cuts, is settled afterwards:
+each of these tasks names the first document it saw, and the smallest of them
+keeps the line. What comes back is a
 compressed bitmap of the lines to keep, not text.
 """
 
@@ -61,8 +62,9 @@ def hash_lines(docs: DataFrame, least_chars: int) -> DataFrame:
 def mark_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by hash and document, return those whose document isn't
     the first with that hash, and all rows of the hash that the task begins
-    with, marked ``open``, as an earlier task may hold its first document."""
-    opening = last = None  # (hash_high, hash_low) of the task's first row; (hash_high, hash_low, first document) of the last
+    with, marked ``open``, as an earlier task may hold its first document. The
+    first row of the last hash is returned as open too, for the tasks after."""
+    opening = last = holder = None  # (hash_high, hash_low) of the task's first row; (hash_high, hash_low, first document) of the last
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -72,9 +74,13 @@ def mark_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         first = np.where(begins < 0, doc[0] if last is None else last[2], doc[begins])
         last = high[-1], low[-1], first[-1]
+        if begins[-1] >= 0:
+            holder = batch.slice(begins[-1], 1)
         is_open = (high == opening[0]) & (low == opening[1])
         chosen = is_open | (doc != first)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(is_open)], [*batch.schema.names, "open"]).filter(pa.array(chosen))
+    if holder is not None and last[:2] != opening:
+        yield pa.RecordBatch.from_arrays([*holder.columns, pa.array([True])], [*holder.schema.names, "open"])
 
 
 def pack_bitmap(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -97,7 +103,7 @@ def find_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     order = ["hash_high", "hash_low", "doc_id", "row_key", "line"]
     ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     later = saved(ranges.mapInArrow(mark_later, f"{LINES}, open boolean"), "lines")
-    # At most one hash a task: the owners of lines that reach over tasks.
+    # At most two hashes a task: the owners of lines that reach over tasks.
     owners = later.where("open").groupBy("hash_high", "hash_low").agg(F.min("doc_id").alias("owner"))
     settled = later.where("open").join(owners, ["hash_high", "hash_low"]).where("doc_id != owner")
     dropped = later.where("NOT open").select(ROW_KEY, "line").unionByName(settled.select(ROW_KEY, "line"))

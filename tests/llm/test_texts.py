@@ -134,6 +134,19 @@ def test_lines_stay_with_their_first_document(docs, empty, rows):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_reach_over_tasks_stay_with_one_document(spark):
+    lines = [f"common line number {i}" for i in range(5)]
+    docs = spark.createDataFrame([(i, "\n".join(lines), "s", "x") for i in range(100)], SCHEMA)
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")  # keeps the few rows in several tasks
+    try:
+        kept = by_id(line_dedup.drop_repeated_lines(docs).collect(), "text", "n_dropped")
+    finally:
+        spark.conf.set(adaptive, before)
+    assert kept == {i: ("", 5) if i else ("\n".join(lines), 0) for i in range(100)}
+
+
 def test_near_copies_share_a_component(docs, empty, rows):
     sets = {}
     for doc_id, text, *_ in rows:
