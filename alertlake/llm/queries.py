@@ -39,9 +39,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by kind, and where they stand. A
-    document is a repository, its source the owner."""
-    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"), repository="doc_id", owner="source")
+    """Secrets of every document: counts by kind, and where they stand. Its
+    source is the owner."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"), repository=None, owner="source")
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -40,18 +40,19 @@ def find_matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), pairs)
 
 
-def scan_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int = 2) -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: str | None, owner: str, most_owners: int = 2) -> DataFrame:
     """Secrets of every row of ``docs``.
 
     Returns ``doc_id``, ``row_key`` and ``spans``, an array of (start, kind, end, live,
     base) in order of start and kind; it is empty for texts without secrets.
     A value found with more than ``most_owners`` different values of ``owner``,
     or in more than ten repositories an owner, is a copied example; ``live`` is
-    true for the others. Spans of the kinds in ``OWNED_KINDS`` are kept only if
+    true for the others. Without a ``repository`` column, owners alone decide:
+    one owner's documents may repeat a live value any number of times. Spans of the kinds in ``OWNED_KINDS`` are kept only if
     live. NULL owners and repositories count as one each.
     """
     rows = with_row_key(docs).select(
-        "doc_id", ROW_KEY, "text", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
+        "doc_id", ROW_KEY, "text", (F.col(repository) if repository else F.lit(None)).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
         F.monotonically_increasing_id().alias("row"),
     )
     # Matches with their places in the text go to storage, texts don't.
@@ -82,7 +83,7 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
     return found.select("doc_id", ROW_KEY, "row").join(by_row, "row", "left").select("doc_id", ROW_KEY, F.coalesce("spans", none).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, repository: str, owner: str, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, repository: str | None, owner: str, mask: str = "[secret]") -> DataFrame:
     """All columns of ``docs`` with every secret in ``text`` replaced by
     ``mask``; texts without secrets stay as they are."""
     found = scan_secrets(docs, repository, owner).where(F.size("spans") > 0).dropDuplicates([ROW_KEY])

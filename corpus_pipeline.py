@@ -46,7 +46,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mask."""
-    return unbundled(secret_scan.mask_secrets(bundled(docs), repository="doc_id", owner="source"), docs)
+    return unbundled(secret_scan.mask_secrets(bundled(docs), repository=None, owner="source"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from alertlake.llm import bpe, line_dedup, near_dedup, packing, passages, quality_rules, secret_scan, token_counts
+import corpus_pipeline
+from alertlake.llm import bpe, line_dedup, near_dedup, packing, passages, quality_rules, queries, secret_scan, token_counts
 from tests.llm.corpus import SCHEMA, by_id, make_documents, words_of
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -96,6 +97,16 @@ def test_secrets_and_their_spread(spark):
     assert secret_scan.mask_secrets(docs, "doc_id", "source").count() == docs.count()
 
 
+def test_a_secret_of_one_owner_stays_live_however_often_it_occurs(spark, workdir):
+    # The token is made up for this test.
+    texts = [(i, "use glpat-" + "k4" * 10, "one", "x") for i in range(50)]
+    spark.createDataFrame(texts, SCHEMA).write.parquet(f"{workdir}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, workdir).collect(), "spans", "n_live")
+    assert found == {i: ("service:4:30", 1) for i in range(50)}
+    masked = corpus_pipeline.mask_secrets(spark, queries.read_table(spark, workdir, "documents"), workdir)
+    assert {r["text"] for r in masked.collect()} == {"use [secret]"}
+
+
 def test_quality_measures_and_host_verdicts(spark, docs, empty, rows):
     judged = by_id(quality_rules.judge_documents(quality_rules.measure_texts(docs), "source").collect(), "n_words", "n_repeat_words", "n_dup_lines", "base_failed", "kept")
     for doc_id, text, *_ in rows:
