@@ -11,10 +11,16 @@ document's place follows from the number of tokens that its queue holds before
 it. Tasks therefore need no common state: each counts its own tokens by queue,
 prefix sums over these counts carry the deficits from partition to partition,
 and every task then places its documents alone.
+
+The largest sources have a queue each. In the queue of all others, the documents
+of every source are spread evenly from end to end, so these sources too are
+present throughout, to within a document. With queues of their own, they would
+be owed less than a token a window, and their texts cut into single tokens.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -28,10 +34,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from alertlake.llm.batches import in_parts, saved
 from alertlake.llm.bpe import load_bpe, read_definition
 
-#: Sources with a queue of their own; smaller ones share one more queue.
+#: Sources with a queue of their own; smaller ones are spread over one more queue.
 NAMED_SOURCES = 255
+#: Stretches of that queue that are put in order separately.
+STRETCHES = 1 << 16
 
-COUNTED = "doc_id bigint, block int, queue int, queue_start bigint, doc_tokens bigint, ids binary"
+COUNTED = "doc_id bigint, block int, number bigint, source string, source_start bigint, doc_tokens bigint, ids binary"
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, queue int"
 
 
@@ -94,6 +102,23 @@ def place(phases: list[Phase], queue: int, begin: int, end: int, window: int) ->
             at += run
 
 
+def spread_sources(counted: DataFrame, starts: DataFrame) -> DataFrame:
+    """``block``, ``number`` and ``begin``, the place in one common queue, of
+    the documents of all sources in ``starts``, each source spread evenly."""
+    sizes = starts.withColumn("total", F.sum("tokens").over(Window.partitionBy("source")))
+    docs = counted.drop("doc_id", "ids").join(sizes, ["source", "block"])
+    # A document stands where its source is as far on as the queue; sources differ
+    # in which part of a document counts, or all single documents would meet halfway.
+    part = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    at = (F.col("block_start") + F.col("source_start") + part * F.col("doc_tokens")) / F.col("total")
+    docs = docs.select("block", "number", "doc_tokens", at.alias("at"), F.floor(at * STRETCHES).alias("stretch"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    lengths = docs.groupBy("stretch").agg(F.sum("doc_tokens").alias("length"))
+    opened = lengths.select("stretch", F.coalesce(F.sum("length").over(before.orderBy("stretch")), F.lit(0)).alias("opened"))
+    ahead = F.coalesce(F.sum("doc_tokens").over(before.partitionBy("stretch").orderBy("at", "block", "number")), F.lit(0))
+    return docs.withColumn("ahead", ahead).join(opened, "stretch").select("block", "number", (F.col("opened") + F.col("ahead")).alias("begin"))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -107,7 +132,7 @@ def pack_documents(
 
     ``shares`` gives target proportions by ``source``; sources that it leaves
     out follow when those are used up. Without it every window mirrors the
-    whole table. Returns one row per piece of a document: its ``start`` and
+    whole table; sources beyond the NAMED_SOURCES largest do so to within a document. Returns one row per piece of a document: its ``start`` and
     ``length`` in the document's tokens, the tokens ``ids`` (unsigned
     little-endian 32-bit), ``doc_tokens``, and ``sequence_id`` and ``offset``
     of its place. NULL and empty texts are packed as their end token alone;
@@ -115,36 +140,37 @@ def pack_documents(
     """
     spark = docs.sparkSession
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    largest = docs.groupBy(source.alias("source")).count().orderBy(F.desc("count"), "source").limit(NAMED_SOURCES)
-    names = sorted({*(shares or ()), *(r["source"] for r in largest.collect())})
-    queues = {name: i for i, name in enumerate(names)}
     definition = spark.sparkContext.broadcast(read_definition(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId()
-        so_far = [0] * (len(queues) + 1)
+        block, number = TaskContext.get().partitionId(), 0
+        so_far = defaultdict(int)
         for batch in chain.from_iterable(map(in_parts, batches)):
             tokens, bounds = load_bpe(definition.value).encode_texts(batch.column("text"))
             ids = [np.append(tokens[a:b], np.uint32(end_token)).astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            queue = [queues.get(s, len(queues)) for s in batch.column("source").to_pylist()]
             starts, sizes = [], (np.diff(bounds) + 1).tolist()
-            for q, size in zip(queue, sizes):
-                starts.append(so_far[q])
-                so_far[q] += size
-            columns = [batch.column("doc_id"), pa.array([block] * len(ids), pa.int32()), pa.array(queue, pa.int32())]
-            columns += [pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "block", "queue", "queue_start", "doc_tokens", "ids"])
+            for s, size in zip(batch.column("source").to_pylist(), sizes):
+                starts.append(so_far[s])
+                so_far[s] += size
+            columns = [batch.column("doc_id"), pa.array([block] * len(ids), pa.int32()), pa.array(range(number, number + len(ids)), pa.int64())]
+            columns += [batch.column("source"), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
+            number += len(ids)
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in COUNTED.split(", ")])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), source.alias("source"))
     counted = saved(rows.mapInArrow(count, COUNTED), "packing")
 
-    # One row per task and queue; the sums over earlier tasks carry the deficits on.
-    totals = counted.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
-    earlier = Window.partitionBy("queue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task and source; the sums over earlier tasks carry the deficits on.
+    totals = counted.groupBy("source", "block").agg(F.sum("doc_tokens").alias("tokens"))
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = saved(totals.withColumn("block_start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "packing")
+    largest = starts.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "source").limit(NAMED_SOURCES)
+    names = sorted({*(shares or ()), *(r["source"] for r in largest.collect())})
+    queues = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "source string, queue int")
+    starts = starts.join(F.broadcast(queues), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(len(names))))
     sums = {r["queue"]: r["tokens"] for r in starts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
     phases = plan_phases(
-        [sums.get(q, 0) for q in range(len(queues) + 1)], [shares.get(name, 0) for name in names] + [0] if shares else None
+        [sums.get(q, 0) for q in range(len(names) + 1)], [shares.get(name, 0) for name in names] + [0] if shares else None
     )
     window = sequence_tokens * window_sequences
 
@@ -152,7 +178,7 @@ def pack_documents(
         for batch in chain.from_iterable(map(in_parts, batches)):
             pieces = []
             for row in batch.to_pylist():
-                begin, at = row["block_start"] + row["queue_start"], 0
+                begin, at = row["begin"], 0
                 for place_at, run in place(phases, row["queue"], begin, begin + row["doc_tokens"], window):
                     while run:
                         length = min(run, sequence_tokens - place_at % sequence_tokens)
@@ -162,7 +188,13 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), PIECE_TYPES)], PIECE_NAMES)
 
     # Spark broadcasts the starts only while they are small, and joins by shuffle beyond.
-    placed = counted.join(starts.select("queue", "block", "block_start"), ["queue", "block"])
+    named = starts.where(F.col("queue") < len(names)).select("source", "block", "queue", "block_start")
+    begin = F.col("block_start") + F.col("source_start")
+    placed = counted.join(named, ["source", "block"]).select("doc_id", "queue", begin.alias("begin"), "doc_tokens", "ids")
+    if len(names) in sums:
+        others = spread_sources(counted, starts.where(F.col("queue") == len(names)))
+        others = counted.join(others, ["block", "number"]).withColumn("queue", F.lit(len(names)))
+        placed = placed.unionByName(others.select(placed.columns))
     return placed.mapInArrow(lay_out, PIECES)
 
 

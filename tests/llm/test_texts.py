@@ -69,6 +69,20 @@ def test_packing_loses_no_token_and_leaves_no_gap(docs, empty, rows, vocabulary,
     assert packing.pack_documents(empty, vocabulary, end_token=2).count() == 0
 
 
+def test_every_one_of_many_sources_is_present_throughout(spark, vocabulary):
+    texts = [(8 * s + i, "one two three four " * 5, f"host{s}", "x") for s in range(300) for i in range(8)]
+    texts += [(9000 + i, "one two three four " * 5, f"single{i}", "x") for i in range(80)]
+    docs = spark.createDataFrame(texts, SCHEMA).coalesce(2)
+    pieces = packing.pack_documents(docs, vocabulary, end_token=2, sequence_tokens=64, window_sequences=16).collect()
+    places = sorted((p["sequence_id"] * 64 + p["offset"], p["length"], p["doc_id"]) for p in pieces)
+    assert places[0][0] == 0 and all(a + n == b for (a, n, _), (b, _, _) in zip(places, places[1:]))
+    end = sum(places[-1][:2])
+    thirds = defaultdict(set)
+    for at, _, doc_id in places:
+        thirds[doc_id // 8 if doc_id < 9000 else "singles"].add(3 * at // end)
+    assert len(thirds) == 301 and all(found == {0, 1, 2} for found in thirds.values())
+
+
 def test_windows_hold_the_target_proportions():
     phases = packing.plan_phases([1000, 5000, 700], [1, 2, 0])
     served = {0: Counter(), 1: Counter(), 2: Counter()}
