@@ -135,6 +135,14 @@ def test_quality_measures_and_host_verdicts(spark, docs, empty, rows):
     assert quality_rules.judge_documents(quality_rules.measure_texts(empty), "source").count() == 0
 
 
+def test_clean_and_junk_hosts_change_the_verdict(spark):
+    plain, symbols = (100, 0, 0, 0, 5), (100, 50, 0, 0, 5)
+    hosts = {"clean": [symbols] + [plain] * 299, "junk": [plain] + [symbols] * 299, "usual": [symbols] * 5 + [plain] * 5}
+    measured = spark.createDataFrame([(h, *m) for h, all_of in hosts.items() for m in all_of], "host string, n_words int, n_symbols int, n_dup_lines int, n_repeat_words int, n_lines int")
+    verdicts = {(r["host"], r["n_symbols"] > 0, r["kept"]) for r in quality_rules.judge_documents(measured, "host").collect()}
+    assert verdicts == {("clean", True, True), ("clean", False, True), ("junk", True, False), ("junk", False, False), ("usual", True, False), ("usual", False, True)}
+
+
 def test_a_host_with_few_texts_is_drawn_to_the_usual_rate(spark):
     measured = spark.createDataFrame([("big", i < 10) for i in range(100)] + [("other", i < 20) for i in range(100)] + [("tiny", True)], "host string, bad boolean")
     rates = {r["host"]: r["host_rate"] for r in quality_rules.host_rates(measured, "host", "bad").collect()}
