@@ -63,10 +63,10 @@ def take_ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
-def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part has about PART_BYTES, to bound the memory
+def in_parts(batch: pa.RecordBatch, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part has about ``part_bytes``, to bound the memory
     of the work on it; a row larger than that is a part of its own."""
-    rows = max(1, int(batch.num_rows * PART_BYTES / max(batch.nbytes, 1)))
+    rows = max(1, int(batch.num_rows * part_bytes / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
 

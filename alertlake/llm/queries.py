@@ -8,11 +8,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from alertlake.llm import bpe, line_dedup, near_dedup, packing, passages, quality_model, quality_rules, secret_scan, token_counts, vector_search
+from alertlake.llm import (
+    bpe,
+    chat_format,
+    line_dedup,
+    manifest,
+    near_dedup,
+    packing,
+    passages,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    token_alignment,
+    token_counts,
+    vector_search,
+)
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and its id for the end of a text.
 VOCABULARY, END_TOKEN = "word_bpe_49k.json", 2
 
+#: The two tokenizers that are aligned.
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 #: E-mail addresses, phone numbers and card numbers.
 PERSONAL_DATA = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+|\+?\d[\d -]{7,17}\d"
 
@@ -21,8 +38,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_file(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +127,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     once: number of words before, words removed, and a digest of the rest."""
     kept = passages.drop_repeated_passages(read_table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document: numbers of
+    tokens, groups and links, a digest of the groups, and how common the
+    document's links are in the corpus."""
+    docs = read_table(spark, folder, "documents")
+    index = token_alignment.index_pairs(docs, tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))
+    return token_alignment.score_documents(index, token_alignment.count_pairs(index)).drop("groups")
+
+
+def manifest_proofs(docs: DataFrame, later: DataFrame) -> DataFrame:
+    """Every row of a ``later`` copy of ``docs`` checked against the manifest
+    of ``docs``, with a digest of its proof."""
+    built = manifest.build_manifest(docs, group="source", columns=("doc_id", "source", "lang", "n_chars", "text"))
+    proof = F.sha2(F.array_join(F.transform("steps", lambda s: F.concat(s.left, s.right)), ""), 256)
+    return manifest.check_documents(built, later).select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted as a training text and read back: digests
+    of its turns and of what its loss mask covers."""
+    formatted = chat_format.format_conversations(turns)
+    read = formatted.select("conv_id", "text", chat_format.read_turns(F.col("text")).alias("turns"), chat_format.learned_text(F.col("text"), F.col("loss_spans")).alias("learned"))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("text").cast("bigint").alias("formatted_chars"),
+    )
