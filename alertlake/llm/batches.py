@@ -18,6 +18,7 @@ from alertlake.session import run_folder
 ROW_KEY = "row_key"
 
 PART_BYTES = 12 << 20
+TAKEN_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -57,10 +58,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def take_ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Join the runs ``flat[starts[i] : starts[i] + lengths[i]]``."""
+    """Join the runs ``flat[starts[i] : starts[i] + lengths[i]]``. Works on about
+    a million values at a time, as places take more memory than values."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+    joined = np.empty(total, flat.dtype)
+    cuts = np.searchsorted(ends, np.arange(TAKEN_AT_ONCE, total, TAKEN_AT_ONCE))
+    done = first = 0
+    for last in np.unique(np.append(cuts, len(ends))):
+        if last > first:
+            own, until = lengths[first:last], int(ends[last - 1])
+            places = np.repeat(starts[first:last] - ends[first:last] + own, own)
+            places += np.arange(done, until)
+            joined[done:until] = flat[places]
+            first, done = last, until
+    return joined
 
 
 def in_parts(batch: pa.RecordBatch, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
@@ -86,6 +98,13 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW_KEY, F.xxhash64(F.col("doc_id"), F.col("text")))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``frame`` has it."""
+    while name.lower() in map(str.lower, frame.columns):
+        name += "_"
+    return name
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to shared storage and read it back: later steps
     neither repeat its work nor depend on executors that held its parts."""

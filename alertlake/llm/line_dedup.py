@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from alertlake.llm.batches import ROW_KEY, map_batches, saved, with_row_key
+from alertlake.llm.batches import ROW_KEY, map_batches, saved, unused_name, with_row_key
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 LINES = "hash_high bigint, hash_low bigint, doc_id bigint, row_key bigint, line int"
@@ -119,12 +119,13 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     replaced."""
     rows = docs.drop("n_lines", "n_dropped", ROW_KEY)
     carried = rows.columns
-    bitmaps = find_repeated_lines(docs, least_chars).withColumnRenamed("keep", "line_bitmap")
-    marked = with_row_key(rows).join(bitmaps, ROW_KEY, "left").select(*carried, "line_bitmap")
+    bitmap = unused_name(rows, "line_bitmap")
+    bitmaps = find_repeated_lines(docs, least_chars).withColumnRenamed("keep", bitmap)
+    marked = with_row_key(rows).join(bitmaps, ROW_KEY, "left").select(*carried, bitmap)
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, n_lines, n_dropped = batch.column("text").to_pylist(), [], []
-        for i, keep_map in enumerate(batch.column("line_bitmap").to_pylist()):
+        for i, keep_map in enumerate(batch.column(bitmap).to_pylist()):
             lines = (texts[i] or "").split("\n")
             n_lines.append(len(lines))
             n_dropped.append(0)

@@ -98,9 +98,10 @@ def judge_documents(measured: DataFrame, host: str) -> DataFrame:
     columns."""
     base = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     soft = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")) | (F.col("n_dup_lines") > MOST_DUP_LINES * F.col("n_lines"))
-    rows = measured.drop("base_failed", "soft_failed", "any_failed", "host_key", "host_rate", "kept")
-    rows = rows.withColumns({"base_failed": base, "soft_failed": soft, "host_key": F.coalesce(F.col(host).cast("string"), F.lit(""))})
+    measured = measured.drop("base_failed", "host_rate", "kept")
+    row = F.struct(*(F.col(f"`{c}`") for c in measured.columns)).alias("row")
+    rows = measured.select(row, base.alias("base_failed"), soft.alias("soft_failed"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host_key"))
     rows = saved(rows.withColumn("any_failed", F.col("base_failed") | F.col("soft_failed")), "quality")
     judged = rows.join(host_rates(rows, "host_key", "any_failed"), "host_key")
     accepted = F.when(F.col("soft_failed"), F.col("host_rate") < CLEAN_HOST).otherwise(F.col("host_rate") <= JUNK_HOST)
-    return judged.withColumn("kept", ~F.col("base_failed") & accepted).drop("host_key", "soft_failed", "any_failed")
+    return judged.select("row.*", "base_failed", "host_rate", (~F.col("base_failed") & accepted).alias("kept"))

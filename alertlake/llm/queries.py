@@ -91,9 +91,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document before and after its personal data is masked,
     with only the touched words encoded again."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(token_counts.masking_edits(docs, PERSONAL_DATA, "[removed]"), tokenizer_file())
-    return token_counts.recount_tokens(counted, tokenizer_file())
+    return token_counts.count_masked(read_table(spark, folder, "documents"), PERSONAL_DATA, "[removed]", tokenizer_file())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

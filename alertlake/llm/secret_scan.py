@@ -8,6 +8,8 @@ runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from alertlake.llm.batches import ROW_KEY, saved, with_row_key
@@ -85,9 +87,15 @@ def scan_secrets(docs: DataFrame, repository: str | None, owner: str, most_owner
 
 def mask_secrets(docs: DataFrame, repository: str | None, owner: str, mask: str = "[secret]") -> DataFrame:
     """All columns of ``docs`` with every secret in ``text`` replaced by
-    ``mask``; texts without secrets stay as they are."""
-    found = scan_secrets(docs, repository, owner).where(F.size("spans") > 0).dropDuplicates([ROW_KEY])
-    marked = with_row_key(docs).join(found.select(ROW_KEY, "spans"), ROW_KEY, "left")
+    ``mask``. Texts without secrets stay as they are and where they are: only
+    those that a pattern matches are shuffled."""
+    suspect = F.coalesce(reduce(Column.__or__, (F.col("text").rlike(p) for p in KINDS.values())), F.lit(False))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    suspects = saved(docs.where(suspect).select("doc_id", "text", whole.alias("whole")), "secrets")
+    named = {"owner": F.col("whole").getField(owner), **({"repository": F.col("whole").getField(repository)} if repository else {})}
+    found = scan_secrets(suspects.select("doc_id", "text", *(c.alias(n) for n, c in named.items())), repository and "repository", "owner")
+    found = found.where(F.size("spans") > 0).dropDuplicates([ROW_KEY])
+    marked = with_row_key(suspects).join(found.select(ROW_KEY, "spans"), ROW_KEY, "left")
 
     def replace(done: Column, span: Column) -> Column:
         # A span that begins inside the one before adds only what lies beyond it.
@@ -97,4 +105,6 @@ def mask_secrets(docs: DataFrame, repository: str | None, owner: str, mask: str
 
     begun = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     masked = F.aggregate("spans", begun, replace, lambda done: F.concat(done.text, F.col("text").substr(done.at + 1, F.length("text"))))
-    return marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
+    changed = marked.select(*(text.alias(c) if c == "text" else F.col("whole").getField(c).alias(c) for c in docs.columns))
+    return docs.where(~suspect).unionByName(changed)

@@ -20,6 +20,8 @@ from alertlake.llm.bpe import Bpe, load_bpe, read_definition
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDITS = "array<struct<start:int,end:int,replacement:string>>"
+RECOUNTED = ("doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_encoded")
+RECOUNTED_TYPES = ", ".join(f"{c} bigint" for c in RECOUNTED)
 EDITS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
 
 
@@ -80,20 +82,49 @@ def apply_edits(tree: np.ndarray, text: str, edits: list[dict], bpe: Bpe) -> int
     return encoded
 
 
+def append_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
+
+
+def find_edits(batch: pa.RecordBatch, pattern: str, replacement: str) -> pa.RecordBatch:
+    """Add ``edits`` that put ``replacement`` in place of every match."""
+    search = re.compile(pattern)
+    texts = batch.column("text").to_pylist()
+    edits = [[{"start": m.start(), "end": m.end(), "replacement": replacement} for m in search.finditer(t or "")] for t in texts]
+    return append_columns(batch, edits=pa.array(edits, EDITS_TYPE))
+
+
+def plant_trees(batch: pa.RecordBatch, bpe: Bpe) -> pa.RecordBatch:
+    """Add ``n_tokens`` and the ``tree`` of every text."""
+    words = split_words(batch.column("text"))
+    sizes = np.array([len(bpe.encode_word(w)) for w in words.distinct.to_numpy(zero_copy_only=False)], np.int64)
+    counts = sizes[words.codes]
+    trees = [build_tree(counts[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+    bounds = np.concatenate(([0], np.cumsum([len(t) for t in trees])))
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(trees)))
+    return append_columns(batch, n_tokens=pa.array([int(t[1]) for t in trees], pa.int64()), tree=lists)
+
+
+def recount(batch: pa.RecordBatch, bpe: Bpe) -> pa.RecordBatch:
+    """Apply every row's edits to its tree."""
+    out = []
+    before, trees = batch.column("n_tokens").to_pylist(), batch.column("tree")
+    for i, edits in enumerate(batch.column("edits").to_pylist()):
+        after, encoded = before[i], 0
+        if edits:
+            tree = trees[i].values.to_numpy().copy()
+            encoded = apply_edits(tree, batch.column("text")[i].as_py() or "", edits, bpe)
+            after = int(tree[1])
+        out.append((len(edits or ()), after, encoded))
+    columns = [batch.column("doc_id"), batch.column("n_tokens"), *(pa.array(c, pa.int64()) for c in zip(*out))]
+    return pa.RecordBatch.from_arrays(columns, list(RECOUNTED))
+
+
 def masking_edits(docs: DataFrame, pattern: str, replacement: str) -> DataFrame:
     """All columns of ``docs`` with ``edits``, which put ``replacement`` in
     place of every match of ``pattern`` in ``text``."""
     rows = docs.drop("edits")
-
-    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        search = re.compile(pattern)
-        edits = [
-            [{"start": m.start(), "end": m.end(), "replacement": replacement} for m in search.finditer(t or "")]
-            for t in batch.column("text").to_pylist()
-        ]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, EDITS_TYPE)], [*batch.schema.names, "edits"])
-
-    return map_batches(rows, find, ", ".join([*(f"`{c}` {t}" for c, t in rows.dtypes), f"edits {EDITS}"]))
+    return map_batches(rows, lambda batch: find_edits(batch, pattern, replacement), ", ".join([*(f"`{c}` {t}" for c, t in rows.dtypes), f"edits {EDITS}"]))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -102,19 +133,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     tokens. Columns of these names are replaced."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     rows = docs.drop("n_tokens", "tree")
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe, words = load_bpe(definition.value), split_words(batch.column("text"))
-        sizes = np.array([len(bpe.encode_word(w)) for w in words.distinct.to_numpy(zero_copy_only=False)], np.int64)
-        counts = sizes[words.codes]
-        trees = [build_tree(counts[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-        bounds = np.concatenate(([0], np.cumsum([len(t) for t in trees])))
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(trees)))
-        totals = pa.array([int(t[1]) for t in trees], pa.int64())
-        return pa.RecordBatch.from_arrays([*batch.columns, totals, lists], [*batch.schema.names, "n_tokens", "tree"])
-
     types = [f"`{c}` {t}" for c, t in rows.dtypes]
-    return map_batches(rows, count, ", ".join([*types, "n_tokens bigint", "tree array<bigint>"]))
+    return map_batches(rows, lambda batch: plant_trees(batch, load_bpe(definition.value)), ", ".join([*types, "n_tokens bigint", "tree array<bigint>"]))
 
 
 def recount_tokens(counted: DataFrame, tokenizer: str) -> DataFrame:
@@ -124,22 +144,20 @@ def recount_tokens(counted: DataFrame, tokenizer: str) -> DataFrame:
     ``n_edits``, ``n_tokens_after`` and ``n_encoded``, the words encoded again.
     NULL edits are none, a NULL replacement is empty."""
     definition = counted.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
-
-    def recount(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe, out = load_bpe(definition.value), []
-        before, trees = batch.column("n_tokens").to_pylist(), batch.column("tree")
-        for i, edits in enumerate(batch.column("edits").to_pylist()):
-            after, encoded = before[i], 0
-            if edits:
-                tree = trees[i].values.to_numpy().copy()
-                encoded = apply_edits(tree, batch.column("text")[i].as_py() or "", edits, bpe)
-                after = int(tree[1])
-            out.append((len(edits or ()), after, encoded))
-        columns = [batch.column("doc_id"), batch.column("n_tokens"), *(pa.array(c, pa.int64()) for c in zip(*out))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_encoded"])
-
     # Texts without edits need not travel.
     text = F.when(F.size("edits") > 0, F.col("text")).alias("text")
     tree = F.when(F.size("edits") > 0, F.col("tree")).alias("tree")
     rows = counted.select("doc_id", text, F.col("edits").cast(EDITS), "n_tokens", tree)
-    return map_batches(rows, recount, "doc_id bigint, n_tokens bigint, n_edits bigint, n_tokens_after bigint, n_encoded bigint")
+    return map_batches(rows, lambda batch: recount(batch, load_bpe(definition.value)), RECOUNTED_TYPES)
+
+
+def count_masked(docs: DataFrame, pattern: str, replacement: str, tokenizer: str) -> DataFrame:
+    """The result of ``recount_tokens`` for ``masking_edits``, in one step: the
+    trees live only as long as their batch, and one encoder serves both counts."""
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bpe = load_bpe(definition.value)
+        return recount(plant_trees(find_edits(batch, pattern, replacement), bpe), bpe)
+
+    return map_batches(docs.select("doc_id", "text"), count, RECOUNTED_TYPES)

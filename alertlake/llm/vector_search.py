@@ -65,7 +65,8 @@ class BallTree:
         best = [np.empty(0, np.int64)] * 3
 
         def bounds(node: tuple, rows: np.ndarray) -> np.ndarray:
-            return (queries[rows].astype(np.float64) @ node[0] + lengths[rows] * node[1]) * (1 + 1e-9) + 1e-3
+            centre, reach = queries[rows].astype(np.float64) @ node[0], lengths[rows] * node[1]
+            return centre + reach + (np.abs(centre) + reach) * 1e-9 + 1e-3  # above any rounding
 
         def visit(node: tuple, rows: np.ndarray) -> None:
             nonlocal best

@@ -41,3 +41,14 @@ def test_search_equals_all_inner_products(spark):
         order = [i for i in np.lexsort((np.arange(len(scores)), -scores)) if i != q][:5]
         expected |= {(q, rank): (i, scores[i]) for rank, i in enumerate(order, 1)}
     assert found == expected
+
+
+def test_ties_among_large_negative_scores():
+    rng = np.random.default_rng(2)
+    for _ in range(10):
+        vectors = rng.integers(-3, 4, (300, 3)) + 30_000_000
+        query = np.array([[-30_000_000] * 3])
+        scores = (vectors @ query[0]).tolist()
+        expected = sorted(zip((-s for s in scores), range(300)))[:20]
+        (_, ids, found), _ = vector_search.BallTree(np.arange(300), vectors).search(np.array([-1]), query, 20, np.array([np.iinfo(np.int64).min]))
+        assert sorted(zip((-found).tolist(), ids.tolist())) == expected

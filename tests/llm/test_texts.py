@@ -167,6 +167,17 @@ def test_lines_stay_with_their_first_document(docs, empty, rows):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_columns_of_any_name_are_carried(spark):
+    # The token is made up for this test.
+    names = ("spans", "line_bitmap", "host_key", "soft_failed", "any_failed", "whole", "row", "owner")
+    docs = spark.createDataFrame([(1, "glpat-" + "z9" * 10, "s", *names), (2, "plain text", None, *names)], f"doc_id bigint, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    masked = secret_scan.mask_secrets(docs, None, "source")
+    judged = quality_rules.judge_documents(quality_rules.measure_texts(docs), "source")
+    for result in (masked, line_dedup.drop_repeated_lines(docs), judged):
+        assert {tuple(r[n] for n in names) for r in result.collect()} == {names} and result.count() == 2
+    assert masked.columns == docs.columns and {r["text"] for r in masked.collect()} == {"[secret]", "plain text"}
+
+
 def test_lines_that_reach_over_tasks_stay_with_one_document(spark):
     lines = [f"common line number {i}" for i in range(5)]
     docs = spark.createDataFrame([(i, "\n".join(lines), "s", "x") for i in range(100)], SCHEMA)
@@ -236,7 +247,9 @@ def test_repeated_passages_go(docs, empty, rows):
 def test_counts_follow_edits(spark, docs, rows, vocabulary, library):
     pattern = r"e[a-e]+ |ñ|\n"
     counted = token_counts.count_tokens(token_counts.masking_edits(docs, pattern, "[cut]"), vocabulary)
-    after = by_id(token_counts.recount_tokens(counted, vocabulary).collect(), "n_tokens", "n_tokens_after")
+    recounted = token_counts.recount_tokens(counted, vocabulary).collect()
+    assert sorted(map(tuple, recounted)) == sorted(map(tuple, token_counts.count_masked(docs, pattern, "[cut]", vocabulary).collect()))
+    after = by_id(recounted, "n_tokens", "n_tokens_after")
     for doc_id, text, *_ in rows:
         edited = re.sub(pattern, "[cut]", text or "")
         expected = tuple(len(library.encode(t, add_special_tokens=False).ids) for t in (text or "", edited))
