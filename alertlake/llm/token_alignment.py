@@ -16,6 +16,7 @@ documents through the same bitmaps.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
 
@@ -31,8 +32,8 @@ from tokenizers import Tokenizer
 from alertlake.llm.batches import in_parts, saved, take_ragged
 from alertlake.llm.bpe import LATIN_END, byte_characters, read_definition
 
-#: Bytes of text in a block, which bounds the memory of a task.
-BLOCK_BYTES = 5 << 20
+#: Bytes of text in a block, and those aligned at once; they bound a task's memory.
+BLOCK_BYTES, ALIGNED_BYTES = 5 << 20, 1 << 20
 
 #: Bound on the words that a Python worker remembers.
 CACHE_WORDS = 250_000
@@ -157,11 +158,11 @@ def write_groups(sides: list[tuple[np.ndarray, np.ndarray]], documents: np.ndarr
     return text.tobytes(), np.concatenate(([0], group_ends))[np.concatenate(([0], np.cumsum(sizes_by_document)))]
 
 
-def make_bitmaps(pairs: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Index the links of a block, given each link's pair and document: the
-    distinct pairs, links and documents of each, the words of their bitmaps,
-    and where the words of each pair begin."""
-    postings, times = np.unique(pairs << 16 | documents, return_counts=True)
+def make_bitmaps(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index the links of a block, each given by its pair and, in the lowest 16
+    bits, its document: the distinct pairs, links and documents of each, the
+    words of their bitmaps, and where the words of each pair begin."""
+    postings, times = np.unique(postings, return_counts=True)
     distinct, owner = np.unique(postings >> 16, return_inverse=True)
     document = postings & 0xFFFF
     keys, bits = [], []
@@ -187,10 +188,19 @@ def make_bitmaps(pairs: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray,
     return distinct, links, holders, words, np.searchsorted(owners, np.arange(len(distinct) + 1))
 
 
-def index_block(batch: pa.RecordBatch, pair: TokenizerPair, block: int, keep_groups: bool) -> pa.RecordBatch:
-    """The rows of one block: its documents, then its pairs of ids."""
-    texts = pc.fill_null(batch.column("text"), "")
-    n_documents = batch.num_rows
+@dataclass
+class Aligned:
+    """What aligning some texts gives."""
+
+    counts: list[np.ndarray]  #: per document the numbers in COUNTS
+    groups: list[bytes]
+    pairs: np.ndarray  #: per link its two ids in one number
+    documents: np.ndarray  #: per link its document
+
+
+def align_texts(texts: pa.Array, pair: TokenizerPair) -> Aligned:
+    """Groups and links of every text."""
+    n_documents = len(texts)
     encoded = keep_equal(pair, texts, pair.encode_texts(texts))
     ends = [np.cumsum(lengths[tokens]) for (tokens, _), (_, lengths) in zip(encoded, pair.texts)]
     flags = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), bool)
@@ -199,24 +209,39 @@ def index_block(batch: pa.RecordBatch, pair: TokenizerPair, block: int, keep_gro
     cuts = np.flatnonzero(flags[0] | flags[1])
     # A link is a stretch between two cuts: it lies in one token of each side.
     token_at = [(np.cumsum(flag, dtype=np.int32) - flag)[cuts] for flag in flags]
-    document_of = [np.repeat(np.arange(n_documents), counts) for _, counts in encoded]
-    documents = document_of[0][token_at[0]]
+    document_of = np.repeat(np.arange(n_documents), encoded[0][1])
+    documents = document_of[token_at[0]]
     common = np.flatnonzero(flags[0] & flags[1])
-    group_documents = document_of[0][token_at[0][np.searchsorted(cuts, common)]]
+    group_documents = document_of[token_at[0][np.searchsorted(cuts, common)]]
     sides = [(tokens, np.searchsorted(common, end)) for (tokens, _), end in zip(encoded, ends)]
     text, bounds = write_groups(sides, group_documents, n_documents)
     groups = [text[a : b - 1] if b > a else b"" for a, b in zip(bounds[:-1], bounds[1:])]
-
     a, b = (tokens[at].astype(np.int64) for (tokens, _), at in zip(encoded, token_at))
-    distinct, links, holders, words, starts = make_bitmaps(a << 16 | b, documents)
+    counts = [encoded[0][1], encoded[1][1], np.bincount(group_documents, minlength=n_documents), np.bincount(documents, minlength=n_documents)]
+    return Aligned(counts, groups, a << 16 | b, documents)
+
+
+def index_block(batch: pa.RecordBatch, pair: TokenizerPair, block: int, keep_groups: bool) -> pa.RecordBatch:
+    """The rows of one block: its documents, then its pairs of ids."""
+    n_documents, done = batch.num_rows, 0
+    counts, groups, pairs, documents = [], [], [], []
+    for part in in_parts(batch, ALIGNED_BYTES):
+        aligned = align_texts(pc.fill_null(part.column("text"), ""), pair)
+        counts.append(aligned.counts)
+        groups += [(g.decode() if keep_groups else None, sha256(g).hexdigest() if g else "") for g in aligned.groups]
+        pairs.append(aligned.pairs)
+        documents.append(aligned.documents + done)
+        done += part.num_rows
+    postings = np.concatenate(pairs) << 16 | np.concatenate(documents)
+    del pairs, documents
+    distinct, links, holders, words, starts = make_bitmaps(postings)
     bitmaps = pa.Array.from_buffers(pa.binary(), len(distinct), [None, pa.py_buffer((starts * BITMAP_WORD.itemsize).astype(np.int32)), pa.py_buffer(words.tobytes())])
-    counts = (encoded[0][1], encoded[1][1], np.bincount(group_documents, minlength=n_documents), np.bincount(documents, minlength=n_documents))
     schema = {
         "document": (pa.array(np.arange(n_documents), pa.int32()), None),
         "doc_id": (batch.column("doc_id"), None),
-        **{name: (pa.array(values, pa.int64()), None) for name, values in zip(COUNTS, counts)},
-        "groups": (pa.array(groups if keep_groups else [None] * n_documents, pa.binary()).cast(pa.string()), None),
-        "groups_sha256": (pa.array([sha256(g).hexdigest() if g else "" for g in groups], pa.string()), None),
+        **{name: (pa.array(values, pa.int64()), None) for name, values in zip(COUNTS, map(np.concatenate, zip(*counts)))},
+        "groups": (pa.array([g for g, _ in groups], pa.string()), None),
+        "groups_sha256": (pa.array([digest for _, digest in groups], pa.string()), None),
         "a": (None, pa.array(distinct >> 16, pa.int32())),
         "b": (None, pa.array(distinct & 0xFFFF, pa.int32())),
         "links": (None, pa.array(links)),
