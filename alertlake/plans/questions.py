@@ -19,6 +19,7 @@ from alertlake.operators import analytics as A
 from alertlake.operators import approx as AP
 from alertlake.operators import chains as C
 from alertlake.operators import history as H
+from alertlake.operators import overlap as O
 from alertlake.operators import intervals as I
 from alertlake.operators import reports as R
 from alertlake.operators import production as P
@@ -299,3 +300,9 @@ def zone_type_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def certainty_urgency_matrix(spark: SparkSession, data_dir: str, days: int = DAYS, as_of=AS_OF) -> DataFrame:
     """Recent alerts per (certainty, urgency) pair, with shares."""
     return A.certainty_urgency_matrix(production(spark, data_dir), days, as_of)
+
+
+def polygon_zone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that each alert's polygon covers, how much of each, and
+    whether the alert names them."""
+    return O.polygon_zone_overlap(_raw(spark, data_dir), read_table(spark, data_dir, "zone_shapes"))
