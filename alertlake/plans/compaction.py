@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertlake.operators.transform import dedup_by_id
-from alertlake.plans.tables import TableLocations, read_production, rewrite_production_partitions
+from alertlake.plans.tables import SETTLED, TableLocations, read_production, rewrite_production_partitions
 from alertlake.schemas import PARTITION_COLUMN, PRODUCTION_COLUMNS
 from alertlake.session import run_folder, use_utc
 
@@ -32,6 +32,8 @@ def compact_production(spark: SparkSession, tables: TableLocations) -> int:
     days = [r[0] for r in prod.join(repeated, "id", "left_semi").select(PARTITION_COLUMN).distinct().collect()]
     if not days:
         return 0
+    # Loads no longer add copies of these ids, whatever delivery they are of.
+    repeated.select("id", F.lit(SETTLED).alias("delivery")).write.mode("append").parquet(tables.id_deliveries)
     dated = [d for d in days if d is not None]
     in_days = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
     if None in days:

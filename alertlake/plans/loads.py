@@ -7,7 +7,7 @@ Daily job (one landing day)::
     -> record the run in the load log
 
 Running it again for a loaded day appends nothing, and after a failed append a
-rerun adds only the missing ids. The backfill loads a range of days in one
+rerun adds only the missing rows. The backfill loads a range of days in one
 job with the same result as running the daily job day by day.
 """
 
@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import as_date
-from alertlake.operators.production import first_delivery, new_rows
+from alertlake.operators.production import first_delivery
 from alertlake.operators.transform import partition_by_day, transform_alerts
 from alertlake.operators.zones import flatten_zones
+from alertlake.plans.appends import append_missing
 from alertlake.plans.tables import (
     TableLocations,
-    append_alerts,
     append_load_log,
     ensure_tables,
-    existing_ids,
     read_load_log,
     read_staging,
     write_staging,
@@ -71,21 +70,12 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
     staged, staged_obs = _observed_count(transform_alerts(day_raw, keep=()), "staged")
     write_staging(staged, tables)
 
-    # Production is fed from the staged copy, so the transform runs once; the
-    # rows production lacks are staged too, so the append reads a stable copy.
+    # Production is fed from the staged copy, so the transform runs once.
     batch = read_staging(spark, tables)
     staged_rows = _observed(staged_obs, lambda: batch.count())
-    fresh = new_rows(batch, existing_ids(spark, tables), batch_rows=staged_rows)
-    fresh, appended_obs = _observed_count(partition_by_day(fresh), "appended")
-    fresh.write.mode("overwrite").parquet(tables.staged_new)
-    fresh = spark.read.schema(fresh.schema).parquet(tables.staged_new)
-    result = LoadResult(
-        day,
-        _observed(features_obs, lambda: day_raw.count()),
-        staged_rows,
-        _observed(appended_obs, lambda: fresh.count()),
-    )
-    append_alerts(fresh, tables, cluster=cluster)
+    batch = partition_by_day(batch).withColumn("delivery", F.lit(day.isoformat()))
+    appended = append_missing(spark, batch, tables, tables.staged_new, batch_rows=staged_rows, cluster=cluster)
+    result = LoadResult(day, _observed(features_obs, lambda: day_raw.count()), staged_rows, appended.count())
     append_load_log(spark, [(result.batch_date, result.features, result.staged_rows, result.appended_rows)], tables)
     return result
 
@@ -112,15 +102,12 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
     facts = transform_alerts(in_range, keep=("batch_date",))
     # A range of days is large: both sides are shuffled on id, and the
     # earliest-delivery window's partitioning on id is reused by the join.
-    fresh = partition_by_day(new_rows(first_delivery(facts), existing_ids(spark, tables), broadcast_max=None))
-    scratch = run_folder(spark, "backfill")
-    fresh.write.parquet(scratch)
-    fresh = spark.read.schema(fresh.schema).parquet(scratch)
-    append_alerts(fresh.drop("batch_date"), tables, cluster=cluster)
+    earliest = partition_by_day(first_delivery(facts)).withColumn("delivery", F.col("batch_date").cast("string"))
+    fresh = append_missing(spark, earliest, tables, run_folder(spark, "backfill"), cluster=cluster)
 
     features = in_range.groupBy("batch_date").agg(F.count(F.lit(1)).alias("features"))
     staged = facts.groupBy("batch_date").agg(F.count(F.lit(1)).alias("staged_rows"))
-    appended = fresh.groupBy("batch_date").agg(F.count(F.lit(1)).alias("appended_rows"))
+    appended = fresh.groupBy(F.to_date("delivery").alias("batch_date")).agg(F.count(F.lit(1)).alias("appended_rows"))
     log = (
         features.join(staged, "batch_date", "left")
         .join(appended, "batch_date", "left")

@@ -25,7 +25,8 @@ from alertlake.operators import reports as R
 from alertlake.operators import production as P
 from alertlake.operators import transform as X
 from alertlake.operators import zones as Z
-from alertlake.plans.warehouse import production, read_table, zone_lookup
+from alertlake.plans.tables import publish_production
+from alertlake.plans.warehouse import loaded_warehouse, production, read_table, zone_lookup
 from alertlake.session import use_utc
 from alertlake.functions.times import as_date
 from alertlake.sources import features as S
@@ -306,3 +307,12 @@ def polygon_zone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that each alert's polygon covers, how much of each, and
     whether the alert names them."""
     return O.polygon_zone_overlap(_raw(spark, data_dir), read_table(spark, data_dir, "zone_shapes"))
+
+
+def sql_alert_period(spark: SparkSession, data_dir: str, after="2026-04-10T06:00:00Z", until="2026-04-12T18:00:00Z") -> DataFrame:
+    """Production rows that took effect in a period, asked in SQL by the time
+    alone. Without ``until`` the period is open."""
+    use_utc(spark)
+    publish_production(spark, loaded_warehouse(spark, data_dir))
+    times = ", ".join(f"TIMESTAMP '{t}'" for t in (after, until) if t)
+    return spark.sql(f"SELECT * FROM weather_alerts_between({times})")

@@ -7,6 +7,7 @@ Layout under a warehouse root::
     production/weather_alerts   fact table, append-only, partitioned by effective_date
     production/zone_lookup      zone dimension, replaced by each zone load
     production/load_log         one row per loaded landing day
+    production/id_deliveries    the delivery, such as a landing day, that each production id belongs to
     raw/alerts                  landed raw features, JSON lines per batch_date
     raw/quarantine              API responses that could not be loaded, with the reason
     raw/zones                   landed zone records of the latest snapshot, JSON lines
@@ -15,8 +16,9 @@ Layout under a warehouse root::
     production/alert_history    states of each alert with the days they held
 
 Parquet has no transactions, so a single writer per table is assumed. Appends
-and overwrites go through Spark's file commit protocol: a failed job leaves no
-partial files behind, and a rerun of an append adds only ids still missing.
+and overwrites go through Spark's file commit protocol; what an append leaves
+unfinished if it fails during its commit, the next run of its day completes
+(``plans.appends``).
 """
 
 from __future__ import annotations
@@ -47,6 +49,11 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+ID_DELIVERIES_SCHEMA = "id string, delivery string"
+
+# In place of a delivery: the id's rows are complete. Sorts before all others.
+SETTLED = ""
+
 
 @dataclass(frozen=True)
 class TableLocations:
@@ -57,6 +64,7 @@ class TableLocations:
     production: str
     zone_lookup: str
     load_log: str
+    id_deliveries: str
     raw_alerts: str
     quarantine: str
     raw_zones: str
@@ -73,6 +81,7 @@ class TableLocations:
             production=f"{root}/production/weather_alerts",
             zone_lookup=f"{root}/production/zone_lookup",
             load_log=f"{root}/production/load_log",
+            id_deliveries=f"{root}/production/id_deliveries",
             raw_alerts=f"{root}/raw/alerts",
             quarantine=f"{root}/raw/quarantine",
             raw_zones=f"{root}/raw/zones",
@@ -95,21 +104,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _create_folder(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
-
-
 def ensure_tables(spark: SparkSession, tables: TableLocations) -> None:
-    """Create the staging and production namespaces and tables when absent,
-    so a first run can read them; existing tables are left as they are.
-
-    A table is its folder; every reader passes the table's fixed schema, so
-    an empty folder reads as an empty table with the right columns.
-    """
-    for path in (tables.production, tables.staging, tables.staged_new, tables.load_log):
+    """Create the staging and production tables when absent, so a first run can
+    read them; existing tables are left as they are.
+
+    A new table is a file without rows that declares the columns. Production's
+    lies in a partition of its own, which declares ``effective_date`` as well,
+    so any reader of the folder finds all 26 columns."""
+    schemas = {tables.production: PRODUCTION_SCHEMA, tables.staging: FACT_SCHEMA, tables.staged_new: PRODUCTION_SCHEMA, tables.load_log: LOAD_LOG_SCHEMA}
+    for path, schema in schemas.items():
         if not path_exists(spark, path):
-            _create_folder(spark, path)
+            partition = f"{path}/{PARTITION_COLUMN}=1970-01-01" if path == tables.production else path
+            columns = [c for c in schema if path != tables.production or c.name != PARTITION_COLUMN]
+            spark.createDataFrame([], T.StructType(columns)).coalesce(1).write.mode("append").parquet(partition)
+    if not path_exists(spark, tables.id_deliveries):
+        # Production of an older layout: its ids belong to deliveries before this table.
+        ids = existing_ids(spark, tables).distinct().select("id", F.lit(SETTLED).alias("delivery"))
+        if read_load_log(spark, tables).isEmpty():
+            ids = spark.createDataFrame([], ID_DELIVERIES_SCHEMA)
+        ids.write.mode("append").parquet(tables.id_deliveries)
 
 
 def read_production(spark: SparkSession, tables: TableLocations) -> DataFrame:
@@ -130,6 +143,11 @@ def read_load_log(spark: SparkSession, tables: TableLocations) -> DataFrame:
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(tables.load_log)
 
 
+def read_id_deliveries(spark: SparkSession, tables: TableLocations) -> DataFrame:
+    """``id`` and ``delivery``: the one whose rows production keeps."""
+    return spark.read.schema(ID_DELIVERIES_SCHEMA).parquet(tables.id_deliveries)
+
+
 def existing_ids(spark: SparkSession, tables: TableLocations) -> DataFrame:
     """The ``id`` of every production row, over the whole history: the key
     can reappear on any later day, so no date bound is safe."""
@@ -248,6 +266,26 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_production(spark: SparkSession, tables: TableLocations, name: str = "weather_alerts") -> None:
+    """Offer production to SQL users under lasting names: the view ``name``,
+    and the table function ``name_between(after, until)``.
+
+    The function gives the rows whose ``effective`` is later than ``after`` and
+    not later than ``until`` (no bound if left out), and reads only the days
+    that can hold them."""
+    ensure_tables(spark, tables)
+    columns = ", ".join(f"`{c}`" for c in PRODUCTION_COLUMNS)
+    typed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PRODUCTION_SCHEMA)
+    after, until = (f"date_from_unix_date(CAST(floor(unix_micros({t}) / 86400000000) AS INT))" for t in ("after", "until"))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{tables.production}`")
+    spark.sql(f"""
+        CREATE OR REPLACE FUNCTION {name}_between(after TIMESTAMP, until TIMESTAMP DEFAULT NULL) RETURNS TABLE ({typed}) RETURN
+        SELECT {columns} FROM {name}
+        WHERE effective > after AND {PARTITION_COLUMN} >= {after}
+            AND (until IS NULL OR effective <= until AND {PARTITION_COLUMN} <= {until})
+    """)
+
+
 def register_views(spark: SparkSession, tables: TableLocations) -> None:
     """Expose the tables to SQL as session views (``weather_alerts``,
     ``weather_alerts_staging``, ``zone_lookup``, ``load_log``). Views read the
@@ -262,6 +300,8 @@ def register_views(spark: SparkSession, tables: TableLocations) -> None:
 
 
 __all__ = [
+    "publish_production",
+    "read_id_deliveries",
     "register_views",
     "TableLocations",
     "ensure_tables",

@@ -1,6 +1,7 @@
 """The daily load, backfill, compaction and zone load on the hand-written feeds."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -9,8 +10,19 @@ from pyspark.sql import functions as F
 from alertlake.operators import analytics as A
 from alertlake.operators.transform import dedup_by_id
 from alertlake.plans import compaction, loads
-from alertlake.plans.tables import TableLocations, read_load_log, read_production, read_zone_lookup
+from alertlake.plans.tables import (
+    TableLocations,
+    append_alerts,
+    ensure_tables,
+    publish_production,
+    read_id_deliveries,
+    read_load_log,
+    read_production,
+    read_zone_lookup,
+)
+from alertlake.schemas import PRODUCTION_SCHEMA
 from alertlake.sources.features import read_alert_json, read_zone_json
+from alertlake.streaming.catchup import load_micro_batch
 from tests.fixtures import write_feeds
 
 
@@ -103,6 +115,85 @@ def test_rerun_after_partial_append_adds_only_missing_rows(spark, feeds):
     assert rows(read_production(spark, again)) == rows(read_production(spark, tables))
 
 
+@pytest.mark.parametrize("how", ["daily", "backfill", "stream"])
+def test_half_written_copies_are_completed(spark, feeds, how):
+    workdir, raw_dir, raw = feeds
+    day = raw.where(F.col("batch_date") == "2025-03-30")
+    day = day.unionByName(day)  # every row has two copies
+
+    def load(tables):
+        if how == "daily":
+            loads.load_day(spark, day, "2025-03-30", tables)
+        elif how == "backfill":
+            loads.backfill(spark, day, "2025-03-30", "2025-03-30", tables)
+        else:
+            ensure_tables(spark, tables)
+            load_micro_batch(day, 0, tables)
+
+    whole = TableLocations.under(f"{workdir}/whole")
+    load(whole)
+    expected = rows(read_production(spark, whole))
+    assert sum(expected.values()) == 12
+
+    # An append that stopped after one copy of each row, with and without its record.
+    for root, record in (("begun", True), ("unknown", False)):
+        again = TableLocations.under(f"{workdir}/{root}")
+        ensure_tables(spark, again)
+        append_alerts(read_production(spark, whole).distinct(), again)
+        if record:
+            read_id_deliveries(spark, whole).write.mode("append").parquet(again.id_deliveries)
+        load(again)
+        assert rows(read_production(spark, again)) == expected
+        load(again)
+        assert rows(read_production(spark, again)) == expected
+
+
+def test_another_day_does_not_complete_rows(spark, feeds):
+    workdir, _, raw = feeds
+    first = raw.where(F.col("batch_date") == "2025-03-30")
+    again = first.withColumn("batch_date", F.to_date(F.lit("2025-04-02")))
+    tables = TableLocations.under(f"{workdir}/later")
+    assert loads.load_day(spark, first, "2025-03-30", tables).appended_rows == 6
+    assert loads.load_day(spark, again.unionByName(again), "2025-04-02", tables).appended_rows == 0
+    # Nor does the same day, fetched again with other values.
+    changed = first.withColumn("properties", F.col("properties").withField("headline", F.lit("changed")))
+    assert loads.load_day(spark, changed, "2025-03-30", tables).appended_rows == 0
+
+
+def test_a_new_table_declares_its_columns(spark, workdir):
+    tables = TableLocations.under(f"{workdir}/new")
+    ensure_tables(spark, tables)
+    ensure_tables(spark, tables)
+    plain = spark.read.parquet(tables.production)
+    assert dict(plain.dtypes) == {f.name: f.dataType.simpleString() for f in PRODUCTION_SCHEMA} and plain.count() == 0
+    assert len(spark.read.parquet(tables.staging).columns) == 25
+
+
+def test_sql_period_reads_only_its_days(spark, feeds):
+    workdir, _, raw = feeds
+    tables = TableLocations.under(f"{workdir}/sql")
+    publish_production(spark, tables, "published_alerts")
+    loads.backfill(spark, raw, "2025-03-30", "2025-03-31", tables)
+    whole = spark.table("published_alerts")
+    assert whole.count() == 8 and whole.columns == read_production(spark, tables).columns
+
+    def ask(*times):
+        return spark.sql(f"SELECT * FROM published_alerts_between({', '.join(f'TIMESTAMP {t!r}' for t in times)})")
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # shows all partition filters
+    try:
+        for zone in ("UTC", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            closed, opened = ask("2025-03-30T15:00:00Z", "2025-03-31T03:30:00Z"), ask("2025-03-31T03:29:59Z")
+            assert {r["alert_id"] for r in closed.collect()} == {"B"}
+            assert {r["alert_id"] for r in opened.collect()} == {"B", "F"}
+            plan = closed._jdf.queryExecution().executedPlan().toString()
+            assert re.search(r"PartitionFilters: \[isnotnull\(effective_date#\d+\), \(effective_date#\d+ >= 2025-03-30\), \(effective_date#\d+ <= 2025-03-31", plan)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 def test_empty_day_is_a_valid_load(spark, feeds, workdir):
     _, raw_dir, raw = feeds
     tables = TableLocations.under(f"{workdir}/empty")
