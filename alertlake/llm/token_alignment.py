@@ -295,9 +295,11 @@ def count_pairs(index: DataFrame) -> DataFrame:
 def score_block(rows: pa.Table) -> pa.Table:
     """The documents of one block with the counts that its pairs return."""
     documents = rows.filter(pc.is_valid(rows["document"])).sort_by("document")
-    pairs = rows.filter(pc.is_valid(rows["a"])).combine_chunks()
+    by_pair = [("a", "ascending"), ("b", "ascending")]
+    pairs = rows.filter(pc.is_valid(rows["bitmaps"])).sort_by(by_pair)
+    counts = rows.filter(pc.is_valid(rows["best"])).sort_by(by_pair)  # as many, and in the same order
     words, lengths = joined(pairs["bitmaps"].to_pylist(), BITMAP_WORD)
-    links, best = (np.repeat(pairs[c].to_numpy(), lengths) for c in ("links", "best"))
+    links, best = (np.repeat(counts[c].to_numpy(), lengths) for c in ("links", "best"))
     sums = np.zeros((2, documents.num_rows), np.int64)
     for at in range(0, len(words), 1 << 18):
         part = words[at : at + (1 << 18)]
@@ -314,9 +316,10 @@ def score_documents(index: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``,
     ``n_links``, ``groups``, ``groups_sha256``, ``n_best`` (links with a best match) and
     ``count_sum`` (the sum over all links of how often their ids are linked in
-    the corpus), which is high where both tokenizers agree in the usual way."""
-    own = [c for c in index.columns if c not in ("links", "documents")]
-    pairs = index.where("a IS NOT NULL").select(own).join(counts.select("a", "b", "links", "best"), ["a", "b"]).select(*own, "links", "best")
-    documents = index.where("document IS NOT NULL").select(*own, F.lit(None).cast("bigint").alias("links"), F.lit(None).cast("boolean").alias("best"))
+    the corpus), which is high where both tokenizers agree in the usual way.
+
+    Counts travel to the blocks by themselves, so bitmaps are shuffled once."""
+    scores = index.where("a IS NOT NULL").select("block", "a", "b").join(counts.select("a", "b", "links", "best"), ["a", "b"])
+    rows = index.drop("links", "documents").unionByName(scores, allowMissingColumns=True)
     types = ", ".join(f"{c} bigint" for c in COUNTS)
-    return documents.unionByName(pairs).groupBy("block").applyInArrow(score_block, f"doc_id bigint, {types}, groups string, groups_sha256 string, n_best bigint, count_sum bigint")
+    return rows.groupBy("block").applyInArrow(score_block, f"doc_id bigint, {types}, groups string, groups_sha256 string, n_best bigint, count_sum bigint")
