@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators.production import BATCH_ID_BROADCAST_MAX
+from alertlake.plans.summaries import add_zone_summaries
 from alertlake.plans.tables import TableLocations, append_alerts, existing_ids, read_id_deliveries, read_production
 from alertlake.schemas import PRODUCTION_COLUMNS
 from alertlake.session import run_folder
@@ -28,12 +29,14 @@ def missing_copies(begun: DataFrame, production: DataFrame) -> DataFrame:
     return begun.exceptAll(written).join(written.exceptAll(begun).select("id"), "id", "left_anti").select(begun.columns)
 
 
-def append_missing(spark: SparkSession, batch: DataFrame, tables: TableLocations, staged: str, batch_rows: int | None = None, cluster: bool = True) -> DataFrame:
+def append_missing(spark: SparkSession, batch: DataFrame, tables: TableLocations, staged: str, batch_rows: int | None = None, cluster: bool = True, summarize: bool = False) -> DataFrame:
     """Append the rows of ``batch`` that production lacks, and return them with
     their ``delivery``. ``batch`` has production's columns and ``delivery``, a name
     that a rerun gives them again, and all rows of an id are of one delivery.
     ``staged`` is the folder for rows on their way.
 
+    With ``summarize`` the daily summaries of zones are brought up to date.
+
     The history is read by id alone. A batch of few rows (``batch_rows``, if
     known) is broadcast to it, so the history isn't shuffled."""
     history = read_id_deliveries(spark, tables).select("id", F.col("delivery").alias("owner"), F.lit(False).alias("written"))
@@ -55,6 +58,8 @@ def append_missing(spark: SparkSession, batch: DataFrame, tables: TableLocations
         lacking.write.parquet(folder)
         rows = rows.unionByName(spark.read.schema(lacking.schema).parquet(folder))
     marked.where("NOT recorded").select("id", "delivery").write.mode("append").parquet(tables.id_deliveries)
+    if summarize:  # before the append, and with what a failed one has written
+        add_zone_summaries(marked, tables)
     append_alerts(rows.drop("delivery"), tables, cluster=cluster)
     return rows
 

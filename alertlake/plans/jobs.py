@@ -13,7 +13,7 @@ from alertlake.functions.times import as_date
 from alertlake.operators import history as H
 from alertlake.operators import production as P
 from alertlake.operators import transform as X
-from alertlake.plans import compaction, ingest, loads
+from alertlake.plans import compaction, ingest, loads, summaries
 from alertlake.plans import tables as TB
 from alertlake.plans.warehouse import production, read_table
 from alertlake.schemas import PARTITION_COLUMN
@@ -81,6 +81,20 @@ def compact_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.read_production(spark, tables)
 
 
+def zone_count_summaries(spark: SparkSession, data_dir: str, days=(7, 30, 90), as_of="2026-06-01") -> DataFrame:
+    """Load every landing day with its zone summaries, the last day by itself;
+    returns the recent alerts per zone, estimated from the summaries alone."""
+    tables = _fresh_tables(spark, "summaries")
+    raw = read_table(spark, data_dir, "alert_features")
+    first, last = raw.agg(F.min("batch_date"), F.max("batch_date")).first()
+    if first is None:
+        summaries.add_zone_summaries(P.production_rows(raw), tables)
+    else:
+        loads.backfill(spark, raw, first, last - _dt.timedelta(days=1), tables, summarize=True)
+        loads.load_day(spark, raw, last, tables, summarize=True)
+    return summaries.recent_zone_estimates(spark, tables, days, as_of)
+
+
 def partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row of the raw feed with ``effective_date``, stored
     partitioned by it (NULL dates in their own partition) and read back."""

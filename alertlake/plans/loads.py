@@ -58,9 +58,10 @@ def _observed(obs: Observation, fallback) -> int:
         return int(fallback())
 
 
-def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocations, cluster: bool = True) -> LoadResult:
+def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocations, cluster: bool = True, summarize: bool = False) -> LoadResult:
     """Load landing day ``run_date`` of ``raw`` (raw features with a
-    ``batch_date`` column, or one day's features) into ``tables``."""
+    ``batch_date`` column, or one day's features) into ``tables``, and with
+    ``summarize`` into the daily summaries of zones (``plans.summaries``)."""
     use_utc(spark)
     day = as_date(run_date)
     ensure_tables(spark, tables)
@@ -74,7 +75,7 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
     batch = read_staging(spark, tables)
     staged_rows = _observed(staged_obs, lambda: batch.count())
     batch = partition_by_day(batch).withColumn("delivery", F.lit(day.isoformat()))
-    appended = append_missing(spark, batch, tables, tables.staged_new, batch_rows=staged_rows, cluster=cluster)
+    appended = append_missing(spark, batch, tables, tables.staged_new, batch_rows=staged_rows, cluster=cluster, summarize=summarize)
     result = LoadResult(day, _observed(features_obs, lambda: day_raw.count()), staged_rows, appended.count())
     append_load_log(spark, [(result.batch_date, result.features, result.staged_rows, result.appended_rows)], tables)
     return result
@@ -85,7 +86,7 @@ def load_days(spark: SparkSession, raw: DataFrame, days, tables: TableLocations)
     return [load_day(spark, raw, d, tables) for d in sorted(as_date(d) for d in days)]
 
 
-def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocations, cluster: bool = True) -> DataFrame:
+def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocations, cluster: bool = True, summarize: bool = False) -> DataFrame:
     """Load every landing day in ``[start, end]`` of ``raw`` in one job.
 
     A row is appended when its id is not yet in production and its landing day
@@ -103,7 +104,7 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
     # A range of days is large: both sides are shuffled on id, and the
     # earliest-delivery window's partitioning on id is reused by the join.
     earliest = partition_by_day(first_delivery(facts)).withColumn("delivery", F.col("batch_date").cast("string"))
-    fresh = append_missing(spark, earliest, tables, run_folder(spark, "backfill"), cluster=cluster)
+    fresh = append_missing(spark, earliest, tables, run_folder(spark, "backfill"), cluster=cluster, summarize=summarize)
 
     features = in_range.groupBy("batch_date").agg(F.count(F.lit(1)).alias("features"))
     staged = facts.groupBy("batch_date").agg(F.count(F.lit(1)).alias("staged_rows"))

@@ -12,6 +12,7 @@ Layout under a warehouse root::
     raw/quarantine              API responses that could not be loaded, with the reason
     raw/zones                   landed zone records of the latest snapshot, JSON lines
     raw/zone_quarantine         zone responses that could not be loaded, with the reason
+    production/zone_summaries   sketches of each zone's alerts per day of effective
     production/alert_states     state of each alert per landing day
     production/alert_history    states of each alert with the days they held
 
@@ -65,6 +66,7 @@ class TableLocations:
     zone_lookup: str
     load_log: str
     id_deliveries: str
+    zone_summaries: str
     raw_alerts: str
     quarantine: str
     raw_zones: str
@@ -82,6 +84,7 @@ class TableLocations:
             zone_lookup=f"{root}/production/zone_lookup",
             load_log=f"{root}/production/load_log",
             id_deliveries=f"{root}/production/id_deliveries",
+            zone_summaries=f"{root}/production/zone_summaries",
             raw_alerts=f"{root}/raw/alerts",
             quarantine=f"{root}/raw/quarantine",
             raw_zones=f"{root}/raw/zones",
