@@ -2,9 +2,9 @@
 
 An exact percentile aggregate buffers every value of a group in one task. Here
 values are first counted per distinct value (a map-side combined
-aggregation), and ranks are found with an ordered running sum over that
-histogram, whose size is the number of distinct values rather than the number
-of rows (durations in whole seconds repeat heavily).
+aggregation). The distinct values are then dealt to ranges, each holding values
+within about a percent of each other; ranks start from the ranges' totals and
+go on inside each range, so a group is spread over many tasks.
 
 Quantiles use linear interpolation between closest ranks: the p-quantile of
 sorted values v0..v(n-1) sits at position p*(n-1).
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_QUANTILES = (("median", 0.5), ("p90", 0.9))
 
+# Ranges that a growth of the value by the factor e is cut into.
+RANGES_PER_E = 64
+
 
 def exact_summary(
     df: DataFrame,
@@ -34,9 +37,20 @@ def exact_summary(
     by = list(by)
     vals = df.where(F.col(value).isNotNull())
     hist = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Grows with the value, so ranges are in order.
+    value_range = F.signum(value) * F.rint(F.log1p(F.abs(F.col(value))) * RANGES_PER_E)
+    hist = hist.withColumn("_range", value_range)
     group = Window.partitionBy(*by)
-    running = group.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("_upto", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(group))
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = hist.groupBy(*by, "_range").agg(F.sum("_c").alias("_in_range"))
+    totals = totals.select(
+        F.struct(*by, "_range").alias("_place"),
+        F.coalesce(F.sum("_in_range").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_in_range").over(group).alias("_n"),
+    )
+    running = Window.partitionBy("_place").orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = hist.withColumn("_place", F.struct(*by, "_range")).join(totals, "_place")  # structs match on NULLs too
+    ranked = placed.withColumn("_upto", F.col("_before") + F.sum("_c").over(running))
 
     aggs = [
         F.sum("_c").alias("n"),
