@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import parse_instant, seconds_between, utc_date
+from alertlake.schemas import FACT_COLUMNS
 
 STATE_COLUMNS = ("headline", "severity", "ends", "expires", "replacedAt", "replacedBy")
 
 
+# What a refetch can correct.
+REFETCHED_VALUES = ("effective", "expires", "severity")
+
+
 def daily_states(raw: DataFrame) -> DataFrame:
     """The state of each alert on each landing day that delivered it:
     ``batch_date``, ``alert_id`` and the state columns. Of several rows a day,
@@ -68,6 +73,17 @@ def alert_lifecycles(raw: DataFrame, chains: DataFrame) -> DataFrame:
     return ended.drop("own_end").withColumn("lifetime_s", seconds_between("first_sent", "ended_at"))
 
 
+def refetched_rows(issues: DataFrame, refetched: DataFrame) -> DataFrame:
+    """``issues`` (``id``, ``issue``) with the refetched fact row that each id takes
+    its values from: one of its latest response (``fetched_at``, then
+    ``fetch_id``), and of several the least. Withdrawn ids have none."""
+    latest_first = (-F.unix_micros("fetched_at")).alias("age"), (-F.col("fetch_id")).alias("fetch")
+    least = F.min(F.struct(*latest_first, *FACT_COLUMNS)).alias("row")
+    chosen = refetched.join(issues, "id", "left_semi").groupBy("id").agg(least)
+    others = [F.col(f"row.{c}") for c in FACT_COLUMNS if c != "id"]
+    return issues.join(chosen, "id", "left").select("id", *others, "issue")
+
+
 def refetch_windows(responses: DataFrame) -> DataFrame:
     """``window_start`` and ``complete`` of every refetched day: whether each of
     its pages has a usable response. Takes classified responses."""
@@ -81,7 +97,7 @@ def reconcile_feed(production: DataFrame, refetched: DataFrame, windows: DataFra
     them, or ``changed`` in effective, expires or severity in every row."""
     complete = windows.where("complete").select(F.col("window_start").alias("sent_day"), F.lit(True).alias("due"))
     stored = production.withColumn("sent_day", utc_date("sent")).join(complete, "sent_day", "left")
-    values = ["effective", "expires", "severity"]
+    values = REFETCHED_VALUES
     pair = F.struct("alert_id", "affectedZone")
 
     def side(rows: DataFrame, is_stored: bool, due) -> DataFrame:

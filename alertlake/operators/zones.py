@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlake.schemas import RAW_ZONE_FEATURE
+
 # A lookup up to this many rows is broadcast to the fact side; the zone
 # snapshot is a national list of a few thousand zones.
 ZONE_BROADCAST_MAX_ROWS = 2_000_000
@@ -56,3 +58,40 @@ def with_zone_details(fact: DataFrame, zones: DataFrame, checked: bool = True) -
     if checked:
         lookup = sized_broadcast(lookup)
     return fact.join(lookup, fact["affectedZone"] == lookup["_zone_id"], "left").drop("_zone_id")
+
+
+def zone_history(responses: DataFrame) -> DataFrame:
+    """``id``, ``name``, ``state``, ``held_from`` and ``held_to`` of every zone, from
+    usable responses (``fetch_id``, ``fetched_at``, ``features`` as JSON texts).
+
+    Each response replaces the whole lookup when it is fetched; of several at one
+    time the largest ``fetch_id`` counts. What the first lookup says also held
+    before it (``held_from`` NULL), and the last one still holds (``held_to``
+    NULL). A zone that a lookup lacks has a gap."""
+    fetches = responses.groupBy("fetched_at").agg(F.max("fetch_id").alias("fetch_id"))
+    in_order = Window.orderBy("fetched_at")  # one row per fetch of the whole feed
+    lookups = fetches.select(
+        "fetch_id",
+        F.row_number().over(in_order).alias("lookup"),
+        F.when(F.row_number().over(in_order) > 1, F.col("fetched_at")).alias("since"),
+        F.lead("fetched_at").over(in_order).alias("until"),
+    )
+    features = responses.join(lookups, "fetch_id").select("lookup", "since", "until", F.explode("features").alias("feature"))
+    zones = features.select("lookup", "since", "until", F.from_json("feature", RAW_ZONE_FEATURE).alias("zone"))
+    details = F.struct(F.col("zone.properties.name").alias("name"), F.col("zone.properties.state").alias("state"))
+    zones = zones.groupBy("lookup", "since", "until", F.col("zone.id").alias("id")).agg(F.min(details).alias("details"))
+    # Lookups in a row that say the same are as far apart as their places.
+    run = F.col("lookup") - F.row_number().over(Window.partitionBy("id", "details").orderBy("lookup"))
+    held = zones.where("id IS NOT NULL").withColumn("run", run).groupBy("id", "details", "run")
+    held = held.agg(F.min_by("since", "lookup").alias("held_from"), F.max_by("until", "lookup").alias("held_to"))
+    return held.select("id", "details.name", "details.state", "held_from", "held_to")
+
+
+def with_zone_details_at_effective(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """All fact columns plus the ``name`` and ``state`` that the zone had at
+    ``effective``, from ``zone_history``; NULL where no lookup of that time has it."""
+    held = sized_broadcast(history.withColumnRenamed("id", "_zone_id"))
+    began = F.col("held_from").isNull() | (F.col("effective") >= F.col("held_from"))
+    lasts = F.col("held_to").isNull() | (F.col("effective") < F.col("held_to"))
+    match = (F.col("affectedZone") == F.col("_zone_id")) & F.col("effective").isNotNull() & began & lasts
+    return fact.join(held, match, "left").drop("_zone_id", "held_from", "held_to")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators.history import daily_states, state_history
+from alertlake.operators.zones import zone_history
 from alertlake.plans.loads import backfill, load_zones
 from alertlake.plans.tables import TableLocations, land_chosen, read_landed_features, read_production
 from alertlake.schemas import RAW_ZONE_FEATURE
@@ -48,16 +49,21 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, tables: TableLocat
     return read_production(spark, tables)
 
 
-def ingest_zone_responses(spark: SparkSession, responses: DataFrame, tables: TableLocations) -> DataFrame:
-    """Land the latest usable zone response and replace the zone lookup with its
-    zones. A response is usable with status 200 and a JSON object whose
-    ``features`` is an array with elements; others go to the quarantine with
-    their reason. Without a usable response the previous lookup stays, and
-    ``ValueError`` is raised."""
+def judge_zone_responses(responses: DataFrame) -> DataFrame:
+    """Zone responses with their ``features`` and the ``reason`` why one can't be
+    used, NULL for usable ones: status 200 and a JSON object whose ``features``
+    is an array with elements."""
     classified = classify_payloads(responses)
     filled = F.coalesce(F.size("features") > 0, F.lit(False))
     reason = F.coalesce("reason", F.when(~filled, "no_features"), F.when(~F.coalesce("usable", F.lit(False)), "http_error"))
-    judged = classified.withColumn("reason", reason)
+    return classified.withColumn("reason", reason)
+
+
+def ingest_zone_responses(spark: SparkSession, responses: DataFrame, tables: TableLocations) -> DataFrame:
+    """Land the latest usable zone response and replace the zone lookup with its
+    zones. Others go to the quarantine with their reason. Without a usable
+    response the previous lookup stays, and ``ValueError`` is raised."""
+    judged = judge_zone_responses(responses)
     judged.where("reason IS NOT NULL").select("fetch_id", "fetched_at", "status_code", "reason").write.mode("overwrite").parquet(tables.zone_quarantine)
 
     good = judged.where("reason IS NULL")
@@ -70,6 +76,13 @@ def ingest_zone_responses(spark: SparkSession, responses: DataFrame, tables: Tab
     return load_zones(spark, zones, tables)
 
 
+def record_zone_history(spark: SparkSession, responses: DataFrame, tables: TableLocations) -> DataFrame:
+    """Replace the history of zone names and states by that of ``responses``."""
+    history = zone_history(judge_zone_responses(responses).where("reason IS NULL"))
+    history.write.mode("overwrite").parquet(tables.zone_history)
+    return spark.read.schema(history.schema).parquet(tables.zone_history)
+
+
 def record_alert_states(spark: SparkSession, raw: DataFrame, tables: TableLocations) -> DataFrame:
     """Add the landing days of ``raw`` to the history of alert states, each at
     its place however late it comes, and return the whole history. A day that
@@ -83,4 +96,4 @@ def record_alert_states(spark: SparkSession, raw: DataFrame, tables: TableLocati
     return spark.read.schema(history.schema).parquet(tables.alert_history)
 
 
-__all__ = ["quarantine", "land_payloads", "ingest_payloads", "ingest_zone_responses", "record_alert_states", "bad_payload_report"]
+__all__ = ["quarantine", "land_payloads", "ingest_payloads", "judge_zone_responses", "ingest_zone_responses", "record_zone_history", "record_alert_states", "bad_payload_report"]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.times import as_date
 from alertlake.operators import history as H
+from alertlake.operators import periods as W
 from alertlake.operators import production as P
 from alertlake.operators import transform as X
-from alertlake.plans import compaction, ingest, loads, summaries
+from alertlake.operators import zones as Z
+from alertlake.plans import compaction, correction, ingest, loads, summaries
 from alertlake.plans import tables as TB
 from alertlake.plans.warehouse import production, read_table
 from alertlake.schemas import PARTITION_COLUMN
@@ -173,6 +175,34 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.reconcile_feed(production(spark, data_dir), refetched, windows)
 
 
+def production_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing day, then correct production by the refetched history."""
+    tables = _fresh_tables(spark, "correction")
+    raw = read_table(spark, data_dir, "alert_features")
+    first, last = raw.agg(F.min("batch_date"), F.max("batch_date")).first()
+    if first is not None:
+        loads.backfill(spark, raw, first, last, tables)
+    else:
+        TB.ensure_tables(spark, tables)
+    return correction.correct_production(spark, read_table(spark, data_dir, "alert_refetches"), tables)
+
+
+def zone_details_at_effective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production rows with the zone name and state of their time, from the
+    recorded history of zone responses."""
+    tables = _fresh_tables(spark, "zone-history")
+    history = ingest.record_zone_history(spark, read_table(spark, data_dir, "zone_payloads"), tables)
+    return Z.with_zone_details_at_effective(production(spark, data_dir), history)
+
+
+def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather episodes, from a table that gives each alert its episode."""
+    tables = _fresh_tables(spark, "episodes")
+    episodes = W.alert_episodes(W.alerts_in_force(read_table(spark, data_dir, "alert_features")))
+    episodes.write.mode("overwrite").parquet(tables.alert_episodes)
+    return W.weather_episodes(spark.read.schema(episodes.schema).parquet(tables.alert_episodes))
+
+
 def unwrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per feature of every response that parses as a JSON object;
     bodies that do not parse are written to a rejected-responses report (with

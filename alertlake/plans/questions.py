@@ -22,6 +22,7 @@ from alertlake.operators import history as H
 from alertlake.operators import overlap as O
 from alertlake.operators import intervals as I
 from alertlake.operators import reports as R
+from alertlake.operators import periods as W
 from alertlake.operators import production as P
 from alertlake.operators import transform as X
 from alertlake.operators import zones as Z
@@ -267,6 +268,12 @@ def zone_alert_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_warning_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each zone was under each kind of alert, updates and cancellations
+    taken into account."""
+    return W.zone_warning_periods(W.alerts_in_force(_raw(spark, data_dir)))
+
+
 # --- approximate summaries -------------------------------------------------
 
 

@@ -15,6 +15,11 @@ Layout under a warehouse root::
     production/zone_summaries   sketches of each zone's alerts per day of effective
     production/alert_states     state of each alert per landing day
     production/alert_history    states of each alert with the days they held
+    production/alert_episodes   the weather episode that each alert belongs to
+    production/zone_history     names and states of zones with the times they held
+    production/packed_files     production's files as the last compaction left them
+    production/replaced_rows    rows that a correction took out or overwrote, with the issue
+    staging/correction          rows and days of a correction on its way
 
 Parquet has no transactions, so a single writer per table is assumed. Appends
 and overwrites go through Spark's file commit protocol; what an append leaves
@@ -27,7 +32,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +78,11 @@ class TableLocations:
     zone_quarantine: str
     alert_states: str
     alert_history: str
+    alert_episodes: str
+    zone_history: str
+    packed_files: str
+    replaced_rows: str
+    correction: str
 
     @classmethod
     def under(cls, root: str) -> "TableLocations":
@@ -91,6 +101,11 @@ class TableLocations:
             zone_quarantine=f"{root}/raw/zone_quarantine",
             alert_states=f"{root}/production/alert_states",
             alert_history=f"{root}/production/alert_history",
+            alert_episodes=f"{root}/production/alert_episodes",
+            zone_history=f"{root}/production/zone_history",
+            packed_files=f"{root}/production/packed_files",
+            replaced_rows=f"{root}/production/replaced_rows",
+            correction=f"{root}/staging/correction",
         )
 
 
@@ -162,12 +177,14 @@ def write_staging(batch: DataFrame, tables: TableLocations) -> None:
     batch.select(*FACT_COLUMNS).write.mode("overwrite").parquet(tables.staging)
 
 
-def cluster_by_zone(df: DataFrame) -> DataFrame:
+def cluster_by_zone(df: DataFrame, files: int | None = None) -> DataFrame:
     """Lay rows out for zone filters: each file holds a range of (day, zone), so
     a day that fills several files has every zone in one of them, or in
     neighbours if the zone is large. Sorted inside, their min/max statistics
-    let scans skip the rest."""
-    return df.repartitionByRange(PARTITION_COLUMN, "affectedZone", "id").sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
+    let scans skip the rest. ``files`` ranges are made, or as many as the
+    session shuffles to."""
+    ranges = [] if files is None else [files]
+    return df.repartitionByRange(*ranges, PARTITION_COLUMN, "affectedZone", "id").sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
 
 
 def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True) -> None:
@@ -178,17 +195,32 @@ def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True)
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
 
 
-def rewrite_production_partitions(rows: DataFrame, tables: TableLocations) -> None:
-    """Replace exactly the ``effective_date`` partitions present in ``rows``
-    (dynamic partition overwrite); other days are untouched. ``rows`` must
-    not be read from production itself."""
-    out = cluster_by_zone(rows.select(*PRODUCTION_COLUMNS))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(tables.production)
-    )
+def in_days(days: list[_dt.date | None]) -> Column:
+    """Filter on ``effective_date`` that reads only the partitions of ``days``."""
+    dated = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+    return dated | F.col(PARTITION_COLUMN).isNull() if None in days else dated
+
+
+def replace_production_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date | None], tables: TableLocations, files: int | None = None) -> None:
+    """Replace exactly the ``effective_date`` partitions ``days`` by ``rows``, in
+    about ``files`` files; other days are untouched. ``rows`` lie in these days
+    and must not be read from production itself. A day without rows is replaced
+    by an empty file."""
+    kept = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}  # at most one row per day
+    if kept:
+        out = cluster_by_zone(rows.select(*PRODUCTION_COLUMNS), files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy(PARTITION_COLUMN).parquet(tables.production)
+    columns = T.StructType([f for f in PRODUCTION_SCHEMA if f.name != PARTITION_COLUMN])
+    for day in set(days) - kept:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{tables.production}/{PARTITION_COLUMN}={folder}")
+
+
+def production_files(spark: SparkSession, tables: TableLocations) -> DataFrame:
+    """``effective_date``, ``file`` and ``bytes`` of production's files; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(tables.production)
+    day = F.regexp_extract("path", f"/{PARTITION_COLUMN}=([^/]*)/[^/]*$", 1).try_cast("date")
+    return files.select(day.alias(PARTITION_COLUMN), F.substring_index("path", "/", -1).alias("file"), F.col("length").alias("bytes"))
 
 
 def append_load_log(spark: SparkSession, rows: list[tuple], tables: TableLocations) -> None:
@@ -316,7 +348,7 @@ __all__ = [
     "write_staging",
     "cluster_by_zone",
     "append_alerts",
-    "rewrite_production_partitions",
+    "replace_production_days",
     "append_load_log",
     "write_zone_lookup",
     "land_raw",
