@@ -417,6 +417,67 @@ FROM (
 GROUP BY 1, 2""")
 
 # Queries whose result the SQL above states, by query name.
+# Alerts that are ever in force, and the zones they name.
+IN_FORCE_CTE = r"""
+delivered AS (
+  SELECT properties.id AS alert_id, batch_date, properties AS p,
+    timezone('UTC', TRY_CAST(properties.effective AS TIMESTAMPTZ)) AS effective,
+    coalesce(timezone('UTC', TRY_CAST(properties.ends AS TIMESTAMPTZ)), timezone('UTC', TRY_CAST(properties.expires AS TIMESTAMPTZ))) AS own_end,
+    timezone('UTC', TRY_CAST(properties.replacedAt AS TIMESTAMPTZ)) AS replaced
+  FROM alert_features WHERE properties.id IS NOT NULL
+),
+latest AS (SELECT * FROM delivered QUALIFY batch_date = max(batch_date) OVER (PARTITION BY alert_id)),
+said AS (
+  SELECT alert_id, min(p.event) AS event, min(effective) AS starts, max(own_end) AS own_end, bool_or(coalesce(p.messageType = 'Cancel', false)) AS cancelled
+  FROM latest GROUP BY alert_id
+),
+links AS (SELECT alert_id, min(p.replacedBy) AS successor, max(replaced) AS replaced FROM delivered GROUP BY alert_id),
+in_force AS (
+  SELECT said.alert_id, said.event, said.starts, least(said.own_end, coalesce(following.starts, links.replaced)) AS ends
+  FROM said JOIN links USING (alert_id) LEFT JOIN said AS following ON following.alert_id = links.successor
+  WHERE NOT said.cancelled AND said.starts < least(said.own_end, coalesce(following.starts, links.replaced))
+),
+named AS (SELECT DISTINCT alert_id, zone FROM (SELECT alert_id, UNNEST(p.affectedZones) AS zone FROM latest) WHERE zone IS NOT NULL),
+zoned AS (SELECT * FROM in_force JOIN named USING (alert_id))"""
+
+ZONE_WARNING_PERIODS_SQL = "WITH " + IN_FORCE_CTE + r""",
+marked AS (
+  SELECT *, coalesce(starts > max(ends) OVER (PARTITION BY zone, event ORDER BY starts, ends, alert_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins
+  FROM zoned
+),
+numbered AS (
+  SELECT *, count_if(begins) OVER (PARTITION BY zone, event ORDER BY starts, ends, alert_id ROWS UNBOUNDED PRECEDING) AS period FROM marked
+)
+SELECT zone AS affectedZone, event, min(starts) AS started_at, max(ends) AS ended_at, count(*) AS alerts
+FROM numbered GROUP BY zone, event, period"""
+
+WEATHER_EPISODES_SQL = "WITH RECURSIVE " + IN_FORCE_CTE + r""",
+pairs AS (
+  SELECT DISTINCT a.alert_id, b.alert_id AS other FROM zoned a JOIN zoned b
+  ON a.zone = b.zone AND a.event IS NOT DISTINCT FROM b.event AND a.starts <= b.ends AND b.starts <= a.ends
+),
+reached AS (SELECT * FROM pairs UNION SELECT reached.alert_id, pairs.other FROM reached JOIN pairs ON reached.other = pairs.alert_id),
+episodes AS (SELECT alert_id, min(other) AS episode_id FROM reached GROUP BY alert_id)
+SELECT episode_id, min(event) AS event, min(starts) AS started_at, max(ends) AS ended_at, count(DISTINCT alert_id) AS alerts, count(DISTINCT zone) AS zones
+FROM zoned JOIN episodes USING (alert_id) GROUP BY episode_id"""
+
+ZONE_DETAILS_AT_EFFECTIVE_SQL = "WITH " + PRODUCTION_CTE + r""",
+usable AS (
+  SELECT fetch_id, timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ)) AS fetched_at, body FROM zone_payloads
+  WHERE status_code = 200 AND json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_array_length(body, '$.features') > 0 END
+  QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY fetched_at)
+),
+lookups AS (
+  SELECT body, CASE WHEN fetched_at = min(fetched_at) OVER () THEN '-infinity'::TIMESTAMP ELSE fetched_at END AS since,
+    coalesce(lead(fetched_at) OVER (ORDER BY fetched_at), 'infinity'::TIMESTAMP) AS until
+  FROM usable
+),
+entries AS (SELECT since, until, UNNEST(json_extract(body, '$.features[*]')) AS zone FROM lookups),
+texts AS (SELECT since, until, zone ->> '$.id' AS zone_id, zone ->> '$.properties.name' AS name, zone ->> '$.properties.state' AS state FROM entries),
+held AS (SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY since, zone_id ORDER BY name NULLS FIRST, state NULLS FIRST) = 1)
+SELECT prod.*, held.name, held.state
+FROM prod LEFT JOIN held ON zone_id = affectedZone AND effective >= since AND effective < until"""
+
 REFERENCE_SQL = {
     "transform_alerts": TRANSFORM_ALERTS_SQL,
     "daily_alert_load": PRODUCTION_SQL,
@@ -448,6 +509,9 @@ REFERENCE_SQL = {
     "flatten_alerts": FLATTEN_ALERTS_SQL,
     "slice_days": SLICE_DAYS_SQL,
     "dedup_by_id": DEDUP_BY_ID_SQL,
+    "zone_warning_periods": ZONE_WARNING_PERIODS_SQL,
+    "weather_episodes": WEATHER_EPISODES_SQL,
+    "zone_details_at_effective": ZONE_DETAILS_AT_EFFECTIVE_SQL,
     "compact_production": COMPACT_PRODUCTION_SQL,
     "new_rows": NEW_ROWS_SQL,
     "partition_by_day": PARTITION_BY_DAY_SQL,

@@ -31,7 +31,7 @@ def norm(v):
 def duckdb_rows(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("alert_features", "alert_payloads", "zone_features"):
+    for name in ("alert_features", "alert_payloads", "zone_features", "zone_payloads"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], Counter(tuple(norm(x) for x in r) for r in cur.fetchall())

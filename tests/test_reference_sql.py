@@ -26,10 +26,11 @@ def test_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["zone_alert_counts", "peak_concurrent_alerts", "zone_alert_hours", "dedup_by_id",
-                                  "alert_quality_report", "duplicate_delivery_report", "supersession_chains"])
+                                  "alert_quality_report", "duplicate_delivery_report", "supersession_chains",
+                                  "zone_warning_periods", "weather_episodes", "zone_details_at_effective"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
-    fn = getattr(questions, name)
+    fn = getattr(questions, name, None) or getattr(jobs, name)
     _, got = spark_rows(fn(spark, folder))
     _, expected = duckdb_rows(folder, REFERENCE_SQL[name])
     assert got == expected
