@@ -2,10 +2,11 @@
 
 Each text is measured once. Texts that are very short or mostly repetition
 fail outright. Softer signs (many symbols, repeated lines) are weighed by host:
-a host's rate of failing texts is drawn toward the rate usual among hosts, the
-more so the fewer texts it has, by a beta prior fitted to all hosts. A text
-with soft signs is kept only if its host is clean; a text without any is
-rejected only if nearly all of its host's texts fail.
+a host's rate of texts with a sign is drawn toward the rate usual among hosts, the
+more so the fewer texts it has, by a beta prior fitted to all hosts. A sign that a
+host hardly ever shows is chance, such as a poem's refrain, and the text is kept;
+one that it shows time and again is its habit, and such texts are rejected. A text
+without any sign is rejected only if nearly all of its host's texts fail.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from alertlake.llm.batches import map_batches, saved, split_words
 
@@ -25,8 +26,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5  #: share of words in repeated three-word windows
 MOST_SYMBOLS = 0.1  #: symbols a word
 MOST_DUP_LINES = 0.3  #: share of lines
-CLEAN_HOST = 0.02  #: hosts with a lower rate of failing texts are trusted
-JUNK_HOST = 0.9  #: hosts with a higher rate are rejected altogether
+RARE_SIGN = 0.02  #: a sign with a lower rate at a host is forgiven there
+JUNK_HOST = 0.9  #: hosts with a higher rate of failing texts are rejected altogether
 
 
 def repeated_words(codes: np.ndarray, distinct: int) -> int:
@@ -79,29 +80,39 @@ def measure_texts(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     return map_batches(rows, measure, ", ".join(schema))
 
 
-def host_rates(measured: DataFrame, host: str, failed: str) -> DataFrame:
-    """``host`` and ``host_rate``, its rate of failing rows as the mean of a
-    beta distribution whose prior has the mean and spread of all hosts."""
-    hosts = measured.groupBy(host).agg(F.count("*").alias("n"), F.sum(F.col(failed).cast("int")).alias("bad"))
-    rate = F.col("bad") / F.col("n")
-    usual = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).first()
-    mean, spread = usual["mean"] or 0.0, usual["spread"] or 0.0
-    # The prior weighs as many rows as fit the spread between hosts.
-    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
-    return hosts.select(host, ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("host_rate"))
+def host_rates(measured: DataFrame, host: str, failed: list[str]) -> DataFrame:
+    """``host`` and the struct ``rates``: for each column of ``failed`` the host's
+    rate of rows where it is true, as the mean of a beta distribution whose prior
+    has the mean and spread of all hosts. Rows where it is NULL don't count."""
+    counts = [f(F.col(c).cast("int")).alias(f"{name}_{c}") for c in failed for name, f in (("n", F.count), ("bad", F.sum))]
+    hosts = measured.groupBy(host).agg(*counts)
+    plain = {c: F.try_divide(f"bad_{c}", f"n_{c}") for c in failed}
+    usual = hosts.agg(*(f(rate).alias(f"{name}_{c}") for c, rate in plain.items() for name, f in (("mean", F.avg), ("spread", F.var_pop)))).first()
+
+    def drawn(c: str) -> Column:
+        mean, spread = usual[f"mean_{c}"] or 0.0, usual[f"spread_{c}"] or 0.0
+        # The prior weighs as many rows as fit the spread between hosts.
+        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
+        return (F.coalesce(f"bad_{c}", F.lit(0)) + mean * weight) / (F.col(f"n_{c}") + weight)
+
+    return hosts.select(host, F.struct(*(drawn(c).alias(c) for c in failed)).alias("rates"))
 
 
 def judge_documents(measured: DataFrame, host: str) -> DataFrame:
     """All columns of ``measured`` (from ``measure_texts``) with
-    ``base_failed``, ``host_rate`` and ``kept``, the verdict. NULL hosts count
-    as one host. The rows are written to shared storage once, with all their
-    columns."""
+    ``base_failed``, ``host_rate`` (how often texts of the host fail any rule) and
+    ``kept``, the verdict. NULL hosts count as one host. The rows are written to
+    shared storage once, with all their columns."""
     base = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    soft = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")) | (F.col("n_dup_lines") > MOST_DUP_LINES * F.col("n_lines"))
+    signs = {"symbols": F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words"), "lines": F.col("n_dup_lines") > MOST_DUP_LINES * F.col("n_lines")}
     measured = measured.drop("base_failed", "host_rate", "kept")
     row = F.struct(*(F.col(f"`{c}`") for c in measured.columns)).alias("row")
-    rows = measured.select(row, base.alias("base_failed"), soft.alias("soft_failed"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host_key"))
-    rows = saved(rows.withColumn("any_failed", F.col("base_failed") | F.col("soft_failed")), "quality")
-    judged = rows.join(host_rates(rows, "host_key", "any_failed"), "host_key")
-    accepted = F.when(F.col("soft_failed"), F.col("host_rate") < CLEAN_HOST).otherwise(F.col("host_rate") <= JUNK_HOST)
-    return judged.select("row.*", "base_failed", "host_rate", (~F.col("base_failed") & accepted).alias("kept"))
+    # Texts that fail outright say nothing about a host's habits.
+    habits = [F.when(~base, sign).alias(name) for name, sign in signs.items()]
+    any_failed = (base | signs["symbols"] | signs["lines"]).alias("any")
+    rows = saved(measured.select(row, base.alias("base_failed"), *habits, any_failed, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host_key")), "quality")
+    judged = rows.join(host_rates(rows, "host_key", ["any", *signs]), "host_key")
+    accepted = F.col("rates.any") <= JUNK_HOST
+    for name in signs:
+        accepted &= ~F.col(name) | (F.col(f"rates.{name}") < RARE_SIGN)
+    return judged.select("row.*", "base_failed", F.col("rates.any").alias("host_rate"), (~F.col("base_failed") & accepted).alias("kept"))

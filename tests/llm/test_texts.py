@@ -145,10 +145,18 @@ def test_clean_and_junk_hosts_change_the_verdict(spark):
 
 def test_a_host_with_few_texts_is_drawn_to_the_usual_rate(spark):
     measured = spark.createDataFrame([("big", i < 10) for i in range(100)] + [("other", i < 20) for i in range(100)] + [("tiny", True)], "host string, bad boolean")
-    rates = {r["host"]: r["host_rate"] for r in quality_rules.host_rates(measured, "host", "bad").collect()}
+    rates = {r["host"]: r["rates"]["bad"] for r in quality_rules.host_rates(measured, "host", ["bad"]).collect()}
     assert 0.1 < rates["big"] < rates["other"] < rates["tiny"] < 1
 
 
+def test_a_sign_is_judged_by_how_usual_it_is_at_the_host(spark):
+    plain, symbols, refrain, short = (100, 0, 0, 0, 5), (100, 50, 0, 0, 5), (100, 0, 3, 0, 5), (10, 0, 5, 0, 5)
+    rows = [refrain] + [symbols] * 30 + [plain] * 269 + [short] * 50
+    measured = spark.createDataFrame([("host", *m) for m in rows], "host string, n_words int, n_symbols int, n_dup_lines int, n_repeat_words int, n_lines int")
+    kept = {(r["n_words"], r["n_symbols"], r["n_dup_lines"]) for r in quality_rules.judge_documents(measured, "host").where("kept").collect()}
+    assert kept == {plain[:3], refrain[:3]}  # short texts fail outright and don't make repeated lines usual
+
+
 def test_lines_stay_with_their_first_document(docs, empty, rows):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
