@@ -8,7 +8,8 @@ buckets, where similar documents meet.
 
 A bucket doesn't compare all its members. It links each to one centre, and is
 done once all of them turn out to belong together. Where groups stay apart, it
-goes on with a few more centres a round, for as long as that joins groups anywhere.
+goes on with a few more centres a round, for as long as many of the compared pairs
+turn out to be linked.
 So the number of comparisons grows with the number of documents, not with the
 square of a bucket. Members that are still apart then are settled by their rarest
 shingles: with all shingles in one order, rarest first, two sets that are alike
@@ -19,6 +20,7 @@ linked, and no others; the rest are compared by their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ NO_ID = 2**63 - 1
 
 #: Members of a bucket that meet all its others in one round.
 CENTRES = 16
-#: Rounds without a new link after which the rarest shingles settle what is still apart.
-IDLE_ROUNDS = 1
+#: Share of a round's pairs below which the rarest shingles settle what is still apart.
+LEAST_LINKED = 0.1
 #: Cells in which shingles are counted to tell the rare ones.
 RARITY_CELLS = 1 << 20
 #: Links that one task joins at once; they take it about 100 MB.
@@ -255,7 +257,7 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked. ``members`` has
     the ``bucket`` and ``node`` of buckets with several nodes, the node's
     ``place`` in the bucket, and its ``sketch`` for ``may_link``."""
-    components, idle, met, centres = None, 0, 0, 1
+    components, met = None, 0
 
     def waiting() -> DataFrame:
         # Former centres have met all others of their buckets.
@@ -264,16 +266,21 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return rest.withColumn("component", F.col("node"))
         return rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    def link(pairs: DataFrame) -> bool:
+    def link(pairs: DataFrame) -> float:
+        """Connect those of ``pairs`` that are linked, and return their share."""
         nonlocal components
-        found = saved(verify_pairs(saved(pairs, "pairs"), sets, percent), "links")
-        if found.isEmpty():
-            return False
-        # Links of earlier rounds are in the components, as one link a node.
-        components = connect(found if components is None else found.unionByName(components.toDF("a", "b")))
-        return True
-
-    while idle < IDLE_ROUNDS:
+        pairs = saved(pairs, "pairs")
+        found = saved(verify_pairs(pairs, sets, percent), "links")
+        linked = found.count()
+        if linked:
+            # Links of earlier rounds are in the components, as one link a node.
+            components = connect(found if components is None else found.unionByName(components.toDF("a", "b")))
+        return linked / max(pairs.count(), 1)
+
+    share = 1.0
+    for centres in chain([1], repeat(CENTRES)):
+        if share < LEAST_LINKED:
+            break
         chosen = F.when(F.col("place") <= met + centres, F.struct("node", "component", "sketch"))
         near = waiting().withColumn("centres", F.collect_list(chosen).over(Window.partitionBy("bucket")))
         near = near.withColumn("centres", F.filter("centres", lambda c: (c.component != F.col("component")) & may_link(c.sketch, F.col("sketch"), percent)))
@@ -281,9 +288,9 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if centres == 1:
             # At first each node meets only the centre it shares most buckets with.
             pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        joined = link(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        idle += not joined and centres > 1
-        met, centres = (met + CENTRES, CENTRES) if centres > 1 else (0, CENTRES)
+        linked = link(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if centres > 1:
+            met, share = met + centres, linked
 
     rest = waiting().select("bucket", "node", "component")
     apart = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
