@@ -19,14 +19,14 @@ _ENVELOPE = "struct<features: array<string>>"
 
 def _as_json(elements: Column) -> Column:
     """The elements of ``features`` as valid JSON each: reading them as text takes
-    the quotes off a string and turns null into NULL."""
+    the quotes off a string and turns null into NULL. The body is parsed once for
+    all its elements."""
     typed = F.try_variant_get(F.try_parse_json(F.col("body")), "$.features", "array<variant>")
 
-    def written(text: Column, position: Column) -> Column:
-        element = F.get(typed, position)
+    def written(text: Column, element: Column) -> Column:
         return F.when(text.isNull(), "null").when(F.schema_of_variant(element) == "STRING", F.to_json(element)).otherwise(text)
 
-    return F.transform(elements, written)
+    return F.zip_with(elements, F.coalesce(typed, F.array().cast("array<variant>")), written)
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import time
 from collections import Counter
 
 import pandas as pd
@@ -164,3 +165,14 @@ def test_text_after_the_object_is_rejected(spark):
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id int, status_code int, body string")
     found = {r["fetch_id"]: r["is_object"] for r in classify_payloads(rows).collect()}
     assert found == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
+
+
+def test_a_large_response_is_parsed_once(spark):
+    # Made up for this test: 12,000 small features, one of them a string.
+    elements = [{"id": f"zone-{n}", "text": "x" * 80} for n in range(12_000)] + ['{"a": 1}']
+    body = json.dumps({"features": elements})
+    responses = spark.createDataFrame([(1, 200, body)], "fetch_id int, status_code int, body string")
+    begun = time.monotonic()
+    [found] = classify_payloads(responses).select("features").first()
+    assert time.monotonic() - begun < 60  # minutes, if each feature parses the body again
+    assert [json.loads(feature) for feature in found] == elements
