@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.operators.transform import partition_by_day, transform_alerts
-from alertlake.schemas import FACT_COLUMNS, PRODUCTION_COLUMNS
+from alertlake.schemas import FACT_COLUMNS, PARTITION_COLUMN, PRODUCTION_COLUMNS
 
 
 # A batch with at most this many distinct ids has them broadcast to filter the
@@ -67,6 +67,14 @@ def first_delivery(facts: DataFrame, order: Sequence[str] = ("batch_date",)) ->
     return facts.withColumn("_first", first).where(key == F.col("_first")).drop("_first")
 
 
+def later_deliveries(facts: DataFrame) -> DataFrame:
+    """Day, zone, id and ``batch_date`` of the rows that ``first_delivery`` leaves
+    out. Only these columns are shuffled."""
+    key = F.struct("batch_date")
+    places = facts.select(PARTITION_COLUMN, "affectedZone", "id", "batch_date")
+    return places.withColumn("_first", F.min(key).over(Window.partitionBy("id"))).where(key > F.col("_first")).drop("_first").distinct()
+
+
 def production_rows(raw: DataFrame) -> DataFrame:
     """The production table that day-by-day loads of ``raw`` (all landing days,
     starting empty) leave behind: 25 fact columns plus ``effective_date``."""

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import as_date
-from alertlake.operators.production import first_delivery
 from alertlake.operators.transform import partition_by_day, transform_alerts
 from alertlake.operators.zones import flatten_zones
-from alertlake.plans.appends import append_missing
+from alertlake.plans.appends import append_first_deliveries, append_missing
 from alertlake.plans.tables import (
     TableLocations,
     append_load_log,
@@ -33,7 +32,7 @@ from alertlake.plans.tables import (
     write_staging,
     write_zone_lookup,
 )
-from alertlake.session import run_folder, use_utc
+from alertlake.session import use_utc
 
 
 @dataclass(frozen=True)
@@ -91,27 +90,20 @@ def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocat
 
     A row is appended when its id is not yet in production and its landing day
     is the earliest of its id within the range, with all its same-day copies:
-    exactly what day-by-day loads would append. New rows are first written to
-    the run's folder, so the append and the per-day log read a stable copy.
-    Returns the per-day load log rows of this run.
+    exactly what day-by-day loads would append. Returns the per-day load log rows of this run.
     """
     use_utc(spark)
     first, last = as_date(start), as_date(end)
     ensure_tables(spark, tables)
     in_range = raw.where((F.col("batch_date") >= F.lit(first)) & (F.col("batch_date") <= F.lit(last)))
 
-    facts = transform_alerts(in_range, keep=("batch_date",))
-    # A range of days is large: both sides are shuffled on id, and the
-    # earliest-delivery window's partitioning on id is reused by the join.
-    earliest = partition_by_day(first_delivery(facts)).withColumn("delivery", F.col("batch_date").cast("string"))
-    fresh = append_missing(spark, earliest, tables, run_folder(spark, "backfill"), cluster=cluster, summarize=summarize)
+    facts = partition_by_day(transform_alerts(in_range, keep=("batch_date",))).withColumn("delivery", F.col("batch_date").cast("string"))
+    loaded = append_first_deliveries(spark, facts.drop("batch_date"), tables, cluster=cluster, summarize=summarize)
 
     features = in_range.groupBy("batch_date").agg(F.count(F.lit(1)).alias("features"))
-    staged = facts.groupBy("batch_date").agg(F.count(F.lit(1)).alias("staged_rows"))
-    appended = fresh.groupBy(F.to_date("delivery").alias("batch_date")).agg(F.count(F.lit(1)).alias("appended_rows"))
+    loaded = loaded.withColumn("batch_date", F.to_date("delivery"))
     log = (
-        features.join(staged, "batch_date", "left")
-        .join(appended, "batch_date", "left")
+        features.join(loaded, "batch_date", "left")
         .select(
             "batch_date",
             F.col("features").cast("bigint").alias("features"),

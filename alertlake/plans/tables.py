@@ -32,7 +32,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,22 +177,34 @@ def write_staging(batch: DataFrame, tables: TableLocations) -> None:
     batch.select(*FACT_COLUMNS).write.mode("overwrite").parquet(tables.staging)
 
 
-def cluster_by_zone(df: DataFrame, files: int | None = None) -> DataFrame:
+def cluster_by_zone(df: DataFrame, files: int | None = None, dropped: DataFrame | None = None) -> DataFrame:
     """Lay rows out for zone filters: each file holds a range of (day, zone), so
     a day that fills several files has every zone in one of them, or in
     neighbours if the zone is large. Sorted inside, their min/max statistics
     let scans skip the rest. ``files`` ranges are made, or as many as the
-    session shuffles to."""
-    ranges = [] if files is None else [files]
-    return df.repartitionByRange(*ranges, PARTITION_COLUMN, "affectedZone", "id").sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
-
-
-def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True) -> None:
-    """Append fact rows to production, partitioned by ``effective_date``."""
-    out = rows.select(*PRODUCTION_COLUMNS)
+    session shuffles to.
+
+    Rows equal to one of ``dropped`` in all its columns, of which the first are
+    day, zone and id, are left out. They are found on the way, so that whole rows
+    are shuffled only once."""
+    ranges, place = [] if files is None else [files], [PARTITION_COLUMN, "affectedZone", "id"]
+    if dropped is None:
+        laid = df.repartitionByRange(*ranges, *place)
+    else:
+        marked = df.withColumn("_dropped", F.lit(False)).unionByName(dropped.withColumn("_dropped", F.lit(True)), allowMissingColumns=True)
+        alike = Window.partitionBy(*dropped.columns)
+        laid = marked.repartitionByRange(*ranges, *place).withColumn("_dropped", F.max("_dropped").over(alike)).where("NOT _dropped").drop("_dropped")
+    return laid.sortWithinPartitions(PARTITION_COLUMN, "affectedZone")
+
+
+def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True, dropped: DataFrame | None = None) -> None:
+    """Append fact rows to production, partitioned by ``effective_date``, without
+    those that equal one of ``dropped`` in its columns."""
     if cluster:
-        out = cluster_by_zone(out)
-    out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
+        rows = cluster_by_zone(rows, dropped=dropped)
+    elif dropped is not None:
+        rows = rows.join(dropped.select("id", "delivery").distinct(), ["id", "delivery"], "left_anti")
+    rows.select(*PRODUCTION_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
 
 
 def in_days(days: list[_dt.date | None]) -> Column:
