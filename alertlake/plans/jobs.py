@@ -18,7 +18,7 @@ from alertlake.operators import zones as Z
 from alertlake.plans import compaction, correction, ingest, loads, summaries
 from alertlake.plans import tables as TB
 from alertlake.plans.warehouse import production, read_table
-from alertlake.schemas import PARTITION_COLUMN
+from alertlake.schemas import PARTITION_COLUMN, PRODUCTION_COLUMNS
 from alertlake.session import run_folder, use_utc
 from alertlake.sources import payloads as PL
 
@@ -111,9 +111,10 @@ def cluster_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production rows stored partitioned by day and clustered by zone,
     read back."""
     use_utc(spark)
-    prod = P.production_rows(read_table(spark, data_dir, "alert_features"))
+    facts = X.partition_by_day(X.transform_alerts(read_table(spark, data_dir, "alert_features"), keep=("batch_date",)))
     out = run_folder(spark, "clustered")
-    TB.cluster_by_zone(prod).write.partitionBy(PARTITION_COLUMN).parquet(out)
+    prod = TB.cluster_by_zone(facts, dropped=P.later_deliveries(facts)).select(*PRODUCTION_COLUMNS)
+    prod.write.partitionBy(PARTITION_COLUMN).parquet(out)
     return spark.read.schema(prod.schema).parquet(out)
 
 

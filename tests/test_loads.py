@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertlake.operators import analytics as A
-from alertlake.operators.transform import dedup_by_id
+from alertlake.operators.production import later_deliveries, production_rows
+from alertlake.operators.transform import dedup_by_id, partition_by_day, transform_alerts
 from alertlake.plans import compaction, loads
 from alertlake.plans.tables import (
     TableLocations,
     append_alerts,
+    cluster_by_zone,
     ensure_tables,
     publish_production,
     read_id_deliveries,
@@ -20,7 +22,7 @@ from alertlake.plans.tables import (
     read_production,
     read_zone_lookup,
 )
-from alertlake.schemas import PRODUCTION_SCHEMA
+from alertlake.schemas import PRODUCTION_COLUMNS, PRODUCTION_SCHEMA
 from alertlake.sources.features import read_alert_json, read_zone_json
 from alertlake.streaming.catchup import load_micro_batch
 from tests.fixtures import write_feeds
@@ -278,7 +280,7 @@ def test_compaction_empties_partitions_left_without_rows(spark, workdir):
 
     from alertlake.operators.transform import partition_by_day, transform_alerts
     from alertlake.plans.tables import append_alerts, ensure_tables
-    from alertlake.schemas import PRODUCTION_SCHEMA
+    from alertlake.schemas import PRODUCTION_COLUMNS, PRODUCTION_SCHEMA
 
     # Made-up same-day copies of one alert-zone pair with different effective
     # days; the older copy is the only row of its day.
@@ -316,3 +318,25 @@ def test_compaction_empties_partitions_left_without_rows(spark, workdir):
     assert after == [("A", "new", dt.date(2025, 3, 2)), ("B", "other", dt.date(2025, 3, 2))]
     compaction.compact_production(spark, tables)
     assert read_production(spark, tables).count() == 2
+
+
+def test_whole_rows_are_shuffled_once(spark, feeds, capsys):
+    _, _, raw = feeds
+    facts = partition_by_day(transform_alerts(raw, keep=("batch_date",)))
+    laid = cluster_by_zone(facts, dropped=later_deliveries(facts)).select(*PRODUCTION_COLUMNS)
+    assert rows(laid) == rows(production_rows(raw))
+    laid.explain("formatted")
+    steps = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
+    assert len(steps) > 1 and len([columns for columns in steps if "areaDesc" in columns]) == 1
+
+
+def test_rerun_of_a_range_completes_a_part_of_it(spark, feeds):
+    workdir, _, raw = feeds
+    whole, again = TableLocations.under(f"{workdir}/whole"), TableLocations.under(f"{workdir}/again")
+    loads.backfill(spark, raw, "2025-03-30", "2025-03-31", whole)
+    stored = read_production(spark, whole)
+    ensure_tables(spark, again)
+    append_alerts(stored.where("alert_id = 'B'"), again)
+    log = loads.backfill(spark, raw, "2025-03-30", "2025-03-31", again)
+    assert rows(read_production(spark, again)) == rows(stored)
+    assert log.agg(F.sum("appended_rows")).first()[0] == stored.where("alert_id <> 'B' OR alert_id IS NULL").count()
