@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators.transform import dedup_by_id
+from alertlake.operators.zones import sized_broadcast
 from alertlake.plans.tables import SETTLED, TableLocations, in_days, path_exists, production_files, read_production, replace_production_days
 from alertlake.schemas import PARTITION_COLUMN, PRODUCTION_COLUMNS
 from alertlake.session import run_folder, use_utc
@@ -50,7 +51,9 @@ def compact_production(spark: SparkSession, tables: TableLocations, file_bytes:
         repeated.select("id", F.lit(SETTLED).alias("delivery")).write.mode("append").parquet(tables.id_deliveries)
         # Partition pruning: only the affected days are read and rewritten.
         scratch = run_folder(spark, "compact")
-        dedup_by_id(prod.where(in_days(days)).select(*PRODUCTION_COLUMNS)).write.parquet(scratch)
+        rows, several = prod.where(in_days(days)).select(*PRODUCTION_COLUMNS), sized_broadcast(repeated)
+        kept = dedup_by_id(rows.join(several, "id", "left_semi")).select(*PRODUCTION_COLUMNS)
+        rows.join(several, "id", "left_anti").select(*PRODUCTION_COLUMNS).unionByName(kept).write.parquet(scratch)
         count = math.ceil(sum(bytes_of[day].bytes for day in days) / file_bytes)
         replace_production_days(spark, spark.read.schema(prod.schema).parquet(scratch), days, tables, files=count)
     production_files(spark, tables).write.mode("overwrite").parquet(tables.packed_files)
