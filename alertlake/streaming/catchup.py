@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from alertlake.operators.production import first_delivery
 from alertlake.operators.transform import partition_by_day, transform_alerts
-from alertlake.plans.appends import append_missing
+from alertlake.plans.appends import append_first_deliveries
 from alertlake.plans.tables import TableLocations, ensure_tables
 from alertlake.session import use_utc
 from alertlake.streaming.sources import file_stream
@@ -41,8 +40,8 @@ def load_micro_batch(batch: DataFrame, batch_id: int, tables: TableLocations) ->
         staged_rows = int(observed.get.get("rows", 0))
     except Exception:  # metrics dropped by adaptive execution: count the copy
         staged_rows = staged.count()
-    first = partition_by_day(first_delivery(staged, order)).withColumn("delivery", F.concat_ws(" ", *(F.col(c).cast("string") for c in order)))
-    append_missing(spark, first, tables, tables.staged_new, batch_rows=staged_rows)
+    facts = partition_by_day(staged).withColumn("delivery", F.concat_ws(" ", *(F.col(c).cast("string") for c in order)))
+    append_first_deliveries(spark, facts, tables, order=order, batch_rows=staged_rows)
 
 
 def ingest_stream(
