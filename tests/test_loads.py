@@ -324,10 +324,10 @@ def test_whole_rows_are_shuffled_once(spark, feeds, capsys):
     _, _, raw = feeds
     facts = partition_by_day(transform_alerts(raw, keep=("batch_date",)))
     laid = cluster_by_zone(facts, dropped=later_deliveries(facts)).select(*PRODUCTION_COLUMNS)
-    assert rows(laid) == rows(production_rows(raw))
-    laid.explain("formatted")
+    laid.explain("formatted")  # before it runs; afterwards the plan is shown twice
     steps = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
     assert len(steps) > 1 and len([columns for columns in steps if "areaDesc" in columns]) == 1
+    assert rows(laid) == rows(production_rows(raw))
 
 
 def test_rerun_of_a_range_completes_a_part_of_it(spark, feeds):
