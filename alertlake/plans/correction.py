@@ -21,7 +21,7 @@ from alertlake.operators.zones import sized_broadcast
 from alertlake.plans.tables import SETTLED, TableLocations, in_days, path_exists, read_production, replace_production_days
 from alertlake.schemas import PARTITION_COLUMN, PRODUCTION_COLUMNS, PRODUCTION_SCHEMA
 from alertlake.session import run_folder, use_utc
-from alertlake.sources.payloads import classify_payloads, features_from_json_text
+from alertlake.sources.payloads import classify_payloads, features_from_json_text, spread, stored_features
 
 DAYS_SCHEMA = f"{PARTITION_COLUMN} date, correction string"
 
@@ -32,8 +32,9 @@ def correct_production(spark: SparkSession, responses: DataFrame, tables: TableL
     leave the corrected ids alone; daily summaries of zones aren't corrected."""
     use_utc(spark)
     finish_correction(spark, tables)
-    responses, folder = classify_payloads(responses), run_folder(spark, "correction")
-    features = responses.where("usable").select("fetched_at", "fetch_id", F.explode("features").alias("feature"))
+    folder, columns = run_folder(spark, "correction"), ["window_start", "page_id", "fetched_at", "fetch_id", "usable"]
+    responses = stored_features(classify_payloads(spread(responses)), columns, f"{folder}/features")
+    features = responses.where("usable").select("fetched_at", "fetch_id", "feature")
     transform_alerts(features_from_json_text(features), keep=("fetched_at", "fetch_id")).write.parquet(f"{folder}/refetched")
     refetched = spark.read.parquet(f"{folder}/refetched")
 

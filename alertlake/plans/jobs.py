@@ -168,10 +168,11 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production rows at odds with a later refetch of the alert history.
     Refetched days that lack a page are written to a report in the run's folder."""
     use_utc(spark)
-    responses = PL.classify_payloads(read_table(spark, data_dir, "alert_refetches"))
+    folder, responses = run_folder(spark, "refetch"), PL.classify_payloads(PL.spread(read_table(spark, data_dir, "alert_refetches")))
+    responses = PL.stored_features(responses, ["window_start", "page_id", "usable"], f"{folder}/features")
     windows = H.refetch_windows(responses)
-    windows.where("NOT complete").select("window_start").write.parquet(f"{run_folder(spark, 'refetch')}/incomplete")
-    features = responses.where("usable").select(F.explode("features").alias("feature"))
+    windows.where("NOT complete").select("window_start").write.parquet(f"{folder}/incomplete")
+    features = responses.where("usable").select("feature")
     refetched = X.transform_alerts(PL.features_from_json_text(features), keep=())
     return H.reconcile_feed(production(spark, data_dir), refetched, windows)
 

@@ -8,6 +8,8 @@ error documents, truncated, pretty-printed, or lack ``features``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,21 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def stored_features(responses: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """``columns`` of the classified ``responses`` with one ``feature`` a row (NULL
+    for a response without any), stored at ``path`` and read back: whatever is asked
+    of them afterwards, each body is parsed once."""
+    rows = responses.select(*columns, F.explode_outer("features").alias("feature"))
+    rows.write.parquet(path)
+    return responses.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spread(responses: DataFrame) -> DataFrame:
+    """Deal responses out to all tasks. They are few and large, so one task may
+    read the file that holds them all, and would parse them alone."""
+    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism)
+
+
 def choose_daily_responses(classified: DataFrame) -> DataFrame:
     """The response that feeds each day: among usable responses of a
     ``window_start``, the latest ``fetched_at``, ties to the larger

@@ -62,6 +62,15 @@ def test_correction_leaves_no_issue_and_keeps_what_it_replaced(spark, workdir):
     assert contents(spark, tables) == CORRECTED
 
 
+def test_refetched_pages_of_one_file_are_parsed_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(correction, "run_folder", lambda spark, name: f"{workdir}/run")
+    tables = load(spark, f"{workdir}/wh")
+    correction.correct_production(spark, pages(spark).coalesce(1), tables)
+    assert contents(spark, tables) == CORRECTED
+    stored = spark.read.parquet(f"{workdir}/run/features")
+    assert stored.count() == 7 and stored.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_failed_correction_is_completed_by_the_next(spark, workdir, monkeypatch):
     tables, replace = load(spark, f"{workdir}/wh"), correction.replace_production_days
 
