@@ -60,15 +60,15 @@ def with_zone_details(fact: DataFrame, zones: DataFrame, checked: bool = True) -
     return fact.join(lookup, fact["affectedZone"] == lookup["_zone_id"], "left").drop("_zone_id")
 
 
-def zone_history(responses: DataFrame) -> DataFrame:
+def zone_history(features: DataFrame) -> DataFrame:
     """``id``, ``name``, ``state``, ``held_from`` and ``held_to`` of every zone, from
-    usable responses (``fetch_id``, ``fetched_at``, ``features`` as JSON texts).
+    the features of usable responses (``fetch_id``, ``fetched_at``, ``feature`` as JSON text).
 
     Each response replaces the whole lookup when it is fetched; of several at one
     time the largest ``fetch_id`` counts. What the first lookup says also held
     before it (``held_from`` NULL), and the last one still holds (``held_to``
     NULL). A zone that a lookup lacks has a gap."""
-    fetches = responses.groupBy("fetched_at").agg(F.max("fetch_id").alias("fetch_id"))
+    fetches = features.groupBy("fetched_at").agg(F.max("fetch_id").alias("fetch_id"))
     in_order = Window.orderBy("fetched_at")  # one row per fetch of the whole feed
     lookups = fetches.select(
         "fetch_id",
@@ -76,7 +76,7 @@ def zone_history(responses: DataFrame) -> DataFrame:
         F.when(F.row_number().over(in_order) > 1, F.col("fetched_at")).alias("since"),
         F.lead("fetched_at").over(in_order).alias("until"),
     )
-    features = responses.join(lookups, "fetch_id").select("lookup", "since", "until", F.explode("features").alias("feature"))
+    features = features.join(lookups, "fetch_id")
     zones = features.select("lookup", "since", "until", F.from_json("feature", RAW_ZONE_FEATURE).alias("zone"))
     details = F.struct(F.col("zone.properties.name").alias("name"), F.col("zone.properties.state").alias("state"))
     zones = zones.groupBy("lookup", "since", "until", F.col("zone.id").alias("id")).agg(F.min(details).alias("details"))

@@ -18,7 +18,7 @@ from alertlake.plans.loads import backfill, load_zones
 from alertlake.plans.tables import TableLocations, land_chosen, read_landed_features, read_production
 from alertlake.schemas import RAW_ZONE_FEATURE
 from alertlake.session import run_folder, use_utc
-from alertlake.sources.payloads import bad_payload_report, choose_daily_responses, classify_payloads, single_line
+from alertlake.sources.payloads import bad_payload_report, choose_daily_responses, classify_payloads, single_line, spread, stored_features
 
 QUARANTINE_COLUMNS = ["fetch_id", "window_start", "fetched_at", "status_code", "reason"]
 
@@ -82,7 +82,9 @@ def ingest_zone_responses(spark: SparkSession, responses: DataFrame, tables: Tab
 
 def record_zone_history(spark: SparkSession, responses: DataFrame, tables: TableLocations) -> DataFrame:
     """Replace the history of zone names and states by that of ``responses``."""
-    history = zone_history(judge_zone_responses(responses).where("reason IS NULL"))
+    judged, folder = judge_zone_responses(spread(responses)), run_folder(spark, "zone-features")
+    features = stored_features(judged, ["fetch_id", "fetched_at", "reason"], folder)
+    history = zone_history(features.where("reason IS NULL"))
     history.write.mode("overwrite").parquet(tables.zone_history)
     return spark.read.schema(history.schema).parquet(tables.zone_history)
 

@@ -103,6 +103,14 @@ def test_zone_details_are_those_of_their_time(spark, workdir):
     assert found == Counter((*a, name) for a, name in zip(asked, expected))
 
 
+def test_zone_responses_of_one_file_are_parsed_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(ingest, "run_folder", lambda spark, name: f"{workdir}/run")
+    fetched = [(day, 200, json.dumps({"features": [{"id": "a", "properties": {"name": f"A{day}"}}]})) for day in range(1, 9)]
+    history = ingest.record_zone_history(spark, responses(spark, *fetched).coalesce(1), TableLocations.under(workdir))
+    assert {r.name for r in history.collect()} == {f"A{day}" for day in range(1, 9)}
+    assert spark.read.parquet(f"{workdir}/run").select("_metadata.file_path").distinct().count() > 1
+
+
 def test_compaction_packs_small_files_and_skips_packed_days(spark, workdir):
     tables = TableLocations.under(f"{workdir}/wh")
     for day in (1, 2, 3):
