@@ -32,7 +32,7 @@ from alertlake.plans.tables import (
     write_staging,
     write_zone_lookup,
 )
-from alertlake.session import use_utc
+from alertlake.session import run_folder, use_utc
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,16 @@ def load_day(spark: SparkSession, raw: DataFrame, run_date, tables: TableLocatio
 
 
 def load_days(spark: SparkSession, raw: DataFrame, days, tables: TableLocations) -> list[LoadResult]:
-    """Run the daily job for each day, in ascending order (a catch-up run)."""
-    return [load_day(spark, raw, d, tables) for d in sorted(as_date(d) for d in days)]
+    """Run the daily job for each day, in ascending order (a catch-up run).
+
+    The features are first stored by landing day, so each day reads its own only,
+    not the whole history."""
+    days = sorted(as_date(d) for d in days)
+    if len(days) > 1 and "batch_date" in raw.columns:
+        folder = run_folder(spark, "landing-days")
+        raw.where(F.col("batch_date").isin(days)).write.partitionBy("batch_date").parquet(folder)
+        raw = spark.read.schema(raw.schema).parquet(folder)
+    return [load_day(spark, raw, d, tables) for d in days]
 
 
 def backfill(spark: SparkSession, raw: DataFrame, start, end, tables: TableLocations, cluster: bool = True, summarize: bool = False) -> DataFrame:

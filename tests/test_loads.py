@@ -340,3 +340,15 @@ def test_rerun_of_a_range_completes_a_part_of_it(spark, feeds):
     log = loads.backfill(spark, raw, "2025-03-30", "2025-03-31", again)
     assert rows(read_production(spark, again)) == rows(stored)
     assert log.agg(F.sum("appended_rows")).first()[0] == stored.where("alert_id <> 'B' OR alert_id IS NULL").count()
+
+
+def test_a_catch_up_reads_each_day_from_its_own_files(feeds, spark, monkeypatch):
+    workdir, _, raw = feeds
+    given, load_day = [], loads.load_day
+    monkeypatch.setattr(loads, "load_day", lambda spark, raw, *rest: given.append(raw) or load_day(spark, raw, *rest))
+    tables = TableLocations.under(f"{workdir}/catch-up")
+    results = loads.load_days(spark, raw.coalesce(1), ["2025-03-31", "2025-03-30"], tables)
+    assert rows(read_production(spark, tables)) == rows(production_rows(raw))
+    assert [r.features for r in results] == [r["count"] for r in raw.groupBy("batch_date").count().orderBy("batch_date").collect()]
+    days = given[0].groupBy("_metadata.file_path").agg(F.count_distinct("batch_date").alias("days"))
+    assert {r.days for r in days.collect()} == {1}
