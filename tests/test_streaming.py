@@ -4,6 +4,7 @@ import json
 import os
 import time
 from collections import Counter
+from datetime import date, datetime
 
 from pyspark.sql import types as T
 
@@ -117,3 +118,25 @@ def test_hourly_counts_accept_a_late_file(spark, workdir):
                  key=lambda t: (t[0], t[1] or ""))
     assert got == [("2025-03-30T09:00:00", None, 1), ("2025-03-30T09:00:00", "Flood Watch", 1),
                    ("2025-03-31T10:00:00", "Flood Watch", 1)]
+
+
+def test_responses_are_chosen_before_their_features_are_read(spark, workdir, monkeypatch):
+    from alertlake.plans.tables import read_landed_lines
+    from alertlake.streaming import landing
+
+    def fetch(number, day, hour, status, *ids):  # made-up responses
+        body = json.dumps({"features": [{"id": i, "properties": {"id": i}} for i in ids]})
+        return number, date(2025, 3, day), datetime(2025, 4, 1, hour), status, body
+
+    def land_fetches(number, *fetches):
+        batch = spark.createDataFrame(fetches, "fetch_id long, window_start date, fetched_at timestamp, status_code int, body string")
+        landing.land_micro_batch(batch, number, tables)
+        return sorted((r.batch_date.day, r.alert_id) for r in read_landed_lines(spark, tables.raw_alerts).collect())
+
+    tables, choose, chosen_from = TableLocations.under(f"{workdir}/wh"), landing.choose_daily_responses, []
+    monkeypatch.setattr(landing, "choose_daily_responses", lambda judged: chosen_from.append(judged.columns) or choose(judged))
+    late = fetch(2, 30, 9, 200, "B", "C")
+    assert land_fetches(0, fetch(1, 30, 8, 200, "A"), late, late, fetch(3, 30, 10, 500, "D"), fetch(4, 31, 8, 200, "E")) == [(30, "B"), (30, "C"), (31, "E")]
+    assert land_fetches(1, fetch(1, 30, 8, 200, "A"), fetch(5, 31, 9, 200, "F")) == [(30, "B"), (30, "C"), (31, "F")]
+    assert [(r.fetch_id, r.reason) for r in spark.read.parquet(tables.quarantine).collect()] == [(3, "http_error")]
+    assert len(chosen_from) == 2 and not any({"features", "body"} & set(columns) for columns in chosen_from)
