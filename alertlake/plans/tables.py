@@ -57,6 +57,9 @@ LOAD_LOG_SCHEMA = T.StructType(
 
 ID_DELIVERIES_SCHEMA = "id string, delivery string"
 
+# Of production's files: alert texts are long, and take little more than half the space that they do by default.
+COMPRESSION = "zstd"
+
 # In place of a delivery: the id's rows are complete. Sorts before all others.
 SETTLED = ""
 
@@ -204,7 +207,7 @@ def append_alerts(rows: DataFrame, tables: TableLocations, cluster: bool = True,
         rows = cluster_by_zone(rows, dropped=dropped)
     elif dropped is not None:
         rows = rows.join(dropped.select("id", "delivery").distinct(), ["id", "delivery"], "left_anti")
-    rows.select(*PRODUCTION_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production)
+    rows.select(*PRODUCTION_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(tables.production, compression=COMPRESSION)
 
 
 def in_days(days: list[_dt.date | None]) -> Column:
@@ -221,7 +224,7 @@ def replace_production_days(spark: SparkSession, rows: DataFrame, days: list[_dt
     kept = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}  # at most one row per day
     if kept:
         out = cluster_by_zone(rows.select(*PRODUCTION_COLUMNS), files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        out.partitionBy(PARTITION_COLUMN).parquet(tables.production)
+        out.partitionBy(PARTITION_COLUMN).parquet(tables.production, compression=COMPRESSION)
     columns = T.StructType([f for f in PRODUCTION_SCHEMA if f.name != PARTITION_COLUMN])
     for day in set(days) - kept:
         folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -352,3 +353,18 @@ def test_a_catch_up_reads_each_day_from_its_own_files(feeds, spark, monkeypatch)
     assert [r.features for r in results] == [r["count"] for r in raw.groupBy("batch_date").count().orderBy("batch_date").collect()]
     days = given[0].groupBy("_metadata.file_path").agg(F.count_distinct("batch_date").alias("days"))
     assert {r.days for r in days.collect()} == {1}
+
+
+def test_production_files_are_packed_tightly(spark, feeds):
+    workdir, _, raw = feeds
+    tables = TableLocations.under(f"{workdir}/packed")
+    loads.backfill(spark, raw, "2025-03-30", "2025-03-30", tables)
+    loads.backfill(spark, raw, "2025-03-31", "2025-03-31", tables)
+
+    def codecs():
+        files = read_production(spark, tables).select("_metadata.file_path").distinct().collect()
+        return {pq.ParquetFile(r.file_path.removeprefix("file:")).metadata.row_group(0).column(0).compression for r in files}
+
+    assert codecs() == {"ZSTD"}
+    compaction.compact_production(spark, tables)
+    assert codecs() == {"ZSTD"}
